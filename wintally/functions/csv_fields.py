@@ -1,7 +1,9 @@
 """Positional CSV parsing of trip lines with built-in expressions.
 
 A line is split into fields at commas outside double quotes; a quoted field
-is unquoted (a doubled quote stands for one quote).  Each field is then read
+is unquoted (a doubled quote stands for one quote).  A quote that does not
+close right before a comma or the line end does not quote: that field runs
+to the next comma and is kept as it is.  Each field is then read
 as its schema type under strict rules, so that dirty input becomes null
 instead of a wrong value:
 
@@ -23,12 +25,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One field: a quoted run (quotes inside doubled) or anything up to a comma.
-_FIELD = r'(?s)(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-_QUOTED = r'(?s)^"((?:[^"]|"")*)"$'
-_INT = r"^[+-]?[0-9]+$"
-_DOUBLE = r"^[ \t]*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)[ \t]*$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?$"
+# One field: a quoted run (quotes inside doubled) that ends at a comma or the
+# end of the line, or else anything up to the next comma.
+_FIELD = r'(?s)(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+_QUOTED = r'(?s)^"((?:[^"]|"")*)"\z'
+_INT = r"^[+-]?[0-9]+\z"
+_DOUBLE = r"^[ \t]*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)[ \t]*\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -44,6 +47,11 @@ def unquote(raw: Column) -> Column:
     return F.when(raw.rlike(_QUOTED), inner).otherwise(raw)
 
 
+def field_texts(fields: Column) -> Column:
+    """Unquoted field texts; an empty (unquoted) field becomes null."""
+    return F.transform(fields, lambda raw: F.when(raw != "", unquote(raw)))
+
+
 def parse_field(text: Column, dtype: T.DataType) -> Column:
     """Read an unquoted field as ``dtype``; null when it does not parse."""
     if isinstance(dtype, T.StringType):
@@ -51,29 +59,25 @@ def parse_field(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return F.when(text.rlike(_INT), text.try_cast(dtype))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(text.rlike(_DOUBLE), F.trim(text, " \t").try_cast(dtype))
+        return F.when(text.rlike(_DOUBLE), F.trim(text, F.lit(" \t")).try_cast(dtype))
     if isinstance(dtype, T.TimestampType):
         return F.when(text.rlike(_TIME), text.try_cast(T.TimestampType()))
     return text.try_cast(dtype)
 
 
-def typed_fields(fields: Column, schema: T.StructType) -> tuple[list[Column], Column]:
+def typed_fields(texts: Column, schema: T.StructType) -> tuple[list[Column], Column]:
     """Typed columns for each schema field and a flag for an unparsable one.
 
-    ``fields`` is the array of :func:`split_fields`.  Missing fields are null,
+    ``texts`` is the array of :func:`field_texts`.  Missing fields are null,
     fields past the schema are ignored.  The flag is true when some non-empty
     field failed to parse as its type.
     """
     columns: list[Column] = []
-    bad: list[Column] = []
+    any_bad = F.lit(False)
     for i, f in enumerate(schema.fields):
-        raw = F.get(fields, i)
-        text = unquote(raw)
-        value = parse_field(F.when(raw != "", text), f.dataType)
+        text = F.get(texts, i)
+        value = parse_field(text, f.dataType)
         columns.append(value.alias(f.name))
         if not isinstance(f.dataType, T.StringType):
-            bad.append(F.coalesce((raw != "") & value.isNull(), F.lit(False)))
-    any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
+            any_bad = any_bad | (text.isNotNull() & value.isNull())
     return columns, any_bad
