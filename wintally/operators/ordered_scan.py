@@ -69,18 +69,27 @@ def _join_blocks(rows: DataFrame, blocks: DataFrame, keys: list[str]) -> DataFra
     return null_safe_join(rows, blocks, keys + ["_blk"])
 
 
-def ordered_positions(df: DataFrame, order: list[str], block: str, out: str = "pos") -> DataFrame:
-    """Add ``out``: 1-based position of each row in ``order`` over the whole table.
+def running_total(df: DataFrame, order: list[str], block: str, value: str | None = None,
+                  out: str = "total") -> DataFrame:
+    """Add ``out``: the sum of ``value`` (or the row count) over all rows up to
+    and including this one in ``order`` across the whole table.
 
     ``block`` names a column that does not decrease along ``order`` (for
-    example the first order column).  Rows are counted per block, the counts
-    are summed along the block order in a table of one row per block, and
-    each row's position inside its block comes from a window over the block.
+    example the first order column).  Totals per block are summed along the
+    block order in a table of one row per block; inside a block a window
+    over that block adds the rest.
     """
-    counts = df.groupBy(block).agg(F.count(F.lit(1)).alias("_n"))
+    amount = F.col(value) if value else F.lit(1)
+    d = df.withColumn("_amount", amount)
+    totals = d.groupBy(block).agg(F.sum("_amount").alias("_n"))
     running = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(block, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base"))
-    within = Window.partitionBy(block).orderBy(*order)
-    d = df.withColumn("_in", F.row_number().over(within))
-    joined = null_safe_join(d, counts, [block])
-    return joined.withColumn(out, (F.col("_base") + F.col("_in")).cast("long")).drop("_base", "_in")
+    totals = totals.select(block, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base"))
+    within = Window.partitionBy(block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_in", F.sum("_amount").over(within))
+    joined = null_safe_join(d, totals, [block])
+    return joined.withColumn(out, (F.col("_base") + F.col("_in")).cast("long")).drop("_base", "_in", "_amount")
+
+
+def ordered_positions(df: DataFrame, order: list[str], block: str, out: str = "pos") -> DataFrame:
+    """Add ``out``: 1-based position of each row in ``order`` over the whole table."""
+    return running_total(df, order, block, None, out)

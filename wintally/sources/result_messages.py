@@ -53,7 +53,10 @@ def classify_result_messages(messages: DataFrame, keep: list[str] | None = None)
         .when(~F.col("_object"), F.lit("not_json"))
         .when(F.col("window_start").isNull() | F.col("window_end").isNull(), F.lit("no_window"))
     )
-    return flat.withColumn("reason", reason).drop("_object")
+    columns = [c for c in flat.columns if c not in keep and c != "_object"]
+    # A generator keeps a later filter on the reason from re-parsing the JSON.
+    decoded = F.struct(*[F.col(c) for c in columns], reason.alias("reason"))
+    return flat.select(*keep, F.inline(F.array(decoded)))
 
 
 def flatten_result_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -35,13 +35,11 @@ def parse_trip_lines(lines: DataFrame, line: str, keep: list[str]) -> DataFrame:
     split = stripped.select(*keep, "_line", split_fields(F.col("_line")).alias("_fields"))
     texts = split.select(*keep, "_line", F.size("_fields").alias("_fields_n"), field_texts(F.col("_fields")).alias("_texts"))
     typed, any_bad = typed_fields(F.col("_texts"), TRIP_SCHEMA)
-    return texts.select(
-        *keep,
-        "_line",
-        *typed,
-        "_fields_n",
-        any_bad.alias("_bad_field"),
-    )
+    parsed = F.struct(F.col("_line").alias("_line"), *typed, F.col("_fields_n").alias("_fields_n"),
+                      any_bad.alias("_bad_field"))
+    # A generator is a barrier the optimizer does not push filters through, so
+    # the parse runs once per line even when a filter on its result follows.
+    return texts.select(*keep, F.inline(F.array(parsed)))
 
 
 def _reason(value: Column) -> Column:
