@@ -76,9 +76,17 @@ class FolderTopic:
             reader = reader.option("latestFirst", "false")
         return reader.parquet(self.path)
 
-    def append(self, messages: DataFrame) -> None:
-        """Append messages that already carry every topic column."""
-        messages.select(*TOPIC_COLUMNS).write.mode("append").parquet(self.path)
+    def append(self, messages: DataFrame, files: int | None = None) -> None:
+        """Append messages that already carry every topic column.
+
+        With ``files`` the messages are cut into that many files by ranges of
+        (partition, offset), so a stream reading a few files per trigger sees
+        them in several micro-batches.
+        """
+        out = messages.select(*TOPIC_COLUMNS)
+        if files:
+            out = out.repartitionByRange(files, "partition", "offset")
+        out.write.mode("append").parquet(self.path)
 
     def publish(self, messages: DataFrame, sequence: int = 0) -> None:
         """Append ``key``/``value`` messages, as a broker would receive them.
