@@ -76,6 +76,7 @@ class StatsSpec:
     comparison_word: str | None = None
     threshold_text: str | None = None
     filter_text: str | None = None
+    label: str | None = None
     window_s: int = field(init=False)
     slide_s: int = field(init=False)
 
@@ -98,6 +99,8 @@ class StatsSpec:
     @property
     def condition(self) -> str:
         """The label published with every result row of this query."""
+        if self.label is not None:
+            return self.label
         column = self.filter_text if self.filter_text is not None else self.filter_column
         word = self.comparison_word if self.comparison_word is not None else self.comparison
         value = self.threshold_text if self.threshold_text is not None else str(self.threshold)
