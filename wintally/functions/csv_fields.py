@@ -42,14 +42,18 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(raw: Column) -> Column:
-    """Remove the quotes around a quoted field and undouble inner quotes."""
+    """Remove the quotes around a quoted field and undouble inner quotes.
+
+    Only a field that starts with a quote is looked at closely.
+    """
     inner = F.regexp_replace(F.regexp_extract(raw, _QUOTED, 1), '""', '"')
-    return F.when(raw.rlike(_QUOTED), inner).otherwise(raw)
+    return F.when(raw.startswith('"') & raw.rlike(_QUOTED), inner).otherwise(raw)
 
 
-def field_texts(fields: Column) -> Column:
-    """Unquoted field texts; an empty (unquoted) field becomes null."""
-    return F.transform(fields, lambda raw: F.when(raw != "", unquote(raw)))
+def field_text(fields: Column, i: int) -> Column:
+    """Unquoted text of field ``i``; an empty (unquoted) or missing field is null."""
+    raw = F.get(fields, i)
+    return F.when(raw != "", unquote(raw))
 
 
 def parse_field(text: Column, dtype: T.DataType) -> Column:
@@ -65,17 +69,15 @@ def parse_field(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
-def typed_fields(texts: Column, schema: T.StructType) -> tuple[list[Column], Column]:
+def typed_fields(texts: list[Column], schema: T.StructType) -> tuple[list[Column], Column]:
     """Typed columns for each schema field and a flag for an unparsable one.
 
-    ``texts`` is the array of :func:`field_texts`.  Missing fields are null,
-    fields past the schema are ignored.  The flag is true when some non-empty
-    field failed to parse as its type.
+    ``texts`` are the field texts of :func:`field_text`, one per schema
+    field.  The flag is true when some non-empty field failed to parse.
     """
     columns: list[Column] = []
     any_bad = F.lit(False)
-    for i, f in enumerate(schema.fields):
-        text = F.get(texts, i)
+    for text, f in zip(texts, schema.fields):
         value = parse_field(text, f.dataType)
         columns.append(value.alias(f.name))
         if not isinstance(f.dataType, T.StringType):

@@ -32,9 +32,9 @@ CSV_LINE_OPTIONS = {
 }
 
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
+def numbered_lines(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """Lines with ``seq`` = 0, 1, 2, ... in order of file_name, then line_no."""
-    blocked = lines.withColumn("_blk", F.struct("file_name", F.floor(F.col("line_no") / LINE_BLOCK).alias("b")))
+    blocked = lines.withColumn("_blk", F.struct("file_name", F.floor(F.col("line_no") / block).alias("b")))
     ranked = ordered_positions(blocked, ["file_name", "line_no"], "_blk", "_pos")
     return ranked.withColumn("seq", F.col("_pos") - 1).drop("_pos", "_blk")
 
@@ -47,9 +47,9 @@ def replay_messages(lines: DataFrame) -> DataFrame:
     return numbered.select("seq", utf8_bytes(random_key()).alias("key"), utf8_bytes(text).alias("value"))
 
 
-def replay_chunks(lines: DataFrame, chunk_size: int = 1000) -> DataFrame:
+def replay_chunks(lines: DataFrame, chunk_size: int = 1000, block: int = LINE_BLOCK) -> DataFrame:
     """Per chunk of ``chunk_size`` lines: its size and first and last line."""
-    numbered = numbered_lines(lines).withColumn("chunk", F.floor(F.col("seq") / chunk_size).cast("long"))
+    numbered = numbered_lines(lines, block).withColumn("chunk", F.floor(F.col("seq") / chunk_size).cast("long"))
     pos = F.struct("file_name", "line_no")
     return numbered.groupBy("chunk").agg(
         F.count(F.lit(1)).alias("n_lines"),

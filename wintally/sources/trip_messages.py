@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.csv_fields import field_texts, split_fields, typed_fields
+from ..functions.csv_fields import field_text, split_fields, typed_fields
 from ..functions.text import is_utf8, strip_line_ending, utf8_text
 from ..schemas import TRIP_COLUMNS, TRIP_HEADER, TRIP_SCHEMA
 
@@ -33,8 +33,12 @@ def parse_trip_lines(lines: DataFrame, line: str, keep: list[str]) -> DataFrame:
     """
     stripped = lines.select(*keep, strip_line_ending(F.col(line)).alias("_line"))
     split = stripped.select(*keep, "_line", split_fields(F.col("_line")).alias("_fields"))
-    texts = split.select(*keep, "_line", F.size("_fields").alias("_fields_n"), field_texts(F.col("_fields")).alias("_texts"))
-    typed, any_bad = typed_fields(F.col("_texts"), TRIP_SCHEMA)
+    names = [f"_t{i}" for i in range(len(TRIP_SCHEMA.fields))]
+    texts = split.select(
+        *keep, "_line", F.size("_fields").alias("_fields_n"),
+        *[field_text(F.col("_fields"), i).alias(n) for i, n in enumerate(names)],
+    )
+    typed, any_bad = typed_fields([F.col(n) for n in names], TRIP_SCHEMA)
     parsed = F.struct(F.col("_line").alias("_line"), *typed, F.col("_fields_n").alias("_fields_n"),
                       any_bad.alias("_bad_field"))
     # A generator is a barrier the optimizer does not push filters through, so
