@@ -11,7 +11,8 @@ hot group costs one partial buffer per map task and never travels whole:
   group whose rank is within ``n / 10000`` of the lower middle rank
   ``ceil(n / 2)``.  Its buffer is a bounded sketch.  With ``exact=True`` it
   is the exact lower median (``percentile_disc``), whose buffer holds the
-  distinct values of the group.
+  distinct values of the group; for large groups prefer
+  :func:`wintally.operators.exact_median.exact_lower_median`.
 """
 
 from __future__ import annotations

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import statistics
+from .exact_median import exact_lower_median
+from .ordered_scan import null_safe_join
 from ..functions.windows import time_window
 from ..schemas import STATS_COLUMNS
 from ..spec import StatsSpec
@@ -50,8 +52,14 @@ def window_statistics(rows: DataFrame, spec: StatsSpec) -> DataFrame:
     spec.check_columns(dict((f.name, f.dataType) for f in rows.schema.fields))
     kept = kept_rows(rows, spec)
     window = time_window(F.col(spec.time_column), spec.window_s, spec.slide_s)
-    grouped = kept.groupBy(window.alias("window"), F.col(spec.group_column).alias("group_value"))
-    stats = grouped.agg(*statistics(spec.measure, spec.exact_median, spec.median_accuracy))
+    windowed = kept.select(window.alias("window"), F.col(spec.group_column).alias("group_value"), spec.measure)
+    grouped = windowed.groupBy("window", "group_value")
+    if spec.exact_median:
+        stats = grouped.agg(*statistics(spec.measure)[:-1])
+        medians = exact_lower_median(windowed, ["window", "group_value"], spec.measure)
+        stats = null_safe_join(stats, medians, ["window", "group_value"], how="left")
+    else:
+        stats = grouped.agg(*statistics(spec.measure, accuracy=spec.median_accuracy))
     if spec.min_count > 1:
         stats = stats.where(F.col("count") >= spec.min_count)
     return stats.select(
