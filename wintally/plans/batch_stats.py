@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from ..operators.window_stats import window_statistics
 from .reference_sql import window_stats_sql
 from ..schemas import DROPOFF_TIME
-from ..session import prepare_session, read_table
+from ..session import prepare_session, read_table, spread_thin
 from ..spec import StatsSpec, flagship_spec
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(prepare_session(spark), tables_dir, "taxi_trips")
+    """The typed trips, spread over the cores when they come in few files."""
+    return spread_thin(read_table(prepare_session(spark), tables_dir, "taxi_trips"))
 
 
 def run_spec(spark: SparkSession, tables_dir: str, spec: StatsSpec) -> DataFrame:
@@ -159,7 +160,7 @@ def lineitem_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics job on order lines: weekly ship-date windows of
     l_extendedprice per l_linenumber for quantities below 25."""
     prepare_session(spark)
-    lines = read_table(spark, tables_dir, "lineitem").select(
+    lines = spread_thin(read_table(spark, tables_dir, "lineitem")).select(
         "l_linenumber",
         "l_quantity",
         "l_extendedprice",
