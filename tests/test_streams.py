@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
-from wintally.functions.json_results import DOCUMENT_SCHEMA
 from wintally.operators.micro_batches import snapshot_summary
 from wintally.plans import streams
 from wintally.session import new_run_dir
-from wintally.sources.topics import FolderTopic
 from wintally.sources.trip_messages import decode_trip_messages
 from wintally.spec import flagship_spec
 from wintally.streaming.checkpoints import CheckpointMismatch, claim_checkpoint

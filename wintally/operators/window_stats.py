@@ -19,7 +19,6 @@ from ..functions.stats import statistics
 from .exact_median import exact_lower_median
 from .ordered_scan import null_safe_join
 from ..functions.windows import time_window
-from ..schemas import STATS_COLUMNS
 from ..spec import StatsSpec
 
 
@@ -96,4 +95,4 @@ def as_stored_rows(stats: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["window_statistics", "kept_rows", "comparison_filter", "as_stored_rows", "STATS_COLUMNS"]
+__all__ = ["window_statistics", "kept_rows", "comparison_filter", "as_stored_rows"]

@@ -10,7 +10,7 @@ from ..sources.topics import FolderTopic
 
 BOUNDED = {"availableNow": True}
 
-# Columns of the original store's rows, in its key order first.
+# Columns of a window-and-minimum keyed table's rows, key columns first.
 WINDOW_MIN_COLUMNS = ["window_start", "window_end", "min", "group_column_name", "group_column_value", "condition",
                       "count", "sum", "max", "avg", "stddev", "variance", "median"]
 

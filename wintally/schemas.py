@@ -95,7 +95,7 @@ STORED_SCHEMA = T.StructType(
 # The natural key of a stored result: one row per query, window and group.
 NATURAL_KEY = ["condition", "group_column_name", "window_start", "window_end", "group_column_value"]
 
-# The key the original storage service used: window and minimum only.
+# A storage key of window and minimum only: groups sharing a minimum collide.
 WINDOW_MIN_KEY = ["window_start", "window_end", "min"]
 
 # Order in which messages of a topic apply: the greatest is the newest.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import random_key, strip_line_ending, utf8_bytes
+from ..functions.text import random_key, utf8_bytes
 from ..operators.ordered_scan import ordered_positions
 from ..schemas import TRIP_COLUMNS
 
@@ -89,4 +89,4 @@ def trips_as_messages(trips: DataFrame) -> DataFrame:
     return trips.select(utf8_bytes(random_key()).alias("key"), utf8_bytes(trip_csv_line()).alias("value"))
 
 
-__all__ = ["numbered_lines", "replay_messages", "replay_chunks", "trips_as_messages", "as_topic_rows", "strip_line_ending"]
+__all__ = ["numbered_lines", "replay_messages", "replay_chunks", "trips_as_messages", "as_topic_rows"]

@@ -26,7 +26,7 @@ from ..spec import StatsSpec
 from .checkpoints import claim_checkpoint, spec_checkpoint
 from .sinks import SnapshotFolderSink, fan_out
 
-# The original job refreshes its snapshot every 30 seconds.
+# Default refresh: a complete snapshot every 30 seconds.
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
 
