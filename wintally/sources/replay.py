@@ -39,6 +39,32 @@ def numbered_lines(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     return ranked.withColumn("seq", F.col("_pos") - 1).drop("_pos", "_blk")
 
 
+def read_line_files(spark, path: str) -> DataFrame:
+    """Text files as a numbered lines table (``file_name``, ``seq_in_files``, ``line``).
+
+    Lines keep file order: by file path, then the start of the file block
+    a task read, then the line's position in that task.  ``seq`` over all
+    files comes from block-split running counts, so no task reads
+    everything.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    blocked = raw.withColumn("_blk", F.struct("file_name", "_start"))
+    ranked = ordered_positions(blocked, ["file_name", "_start", "_row"], "_blk", "_pos")
+    return ranked.select("file_name", (F.col("_pos") - 1).alias("seq"), "line")
+
+
+def file_replay_messages(spark, path: str) -> DataFrame:
+    """One message per line of text files at ``path``, in file order."""
+    lines = read_line_files(spark, path)
+    text = F.concat(F.regexp_replace(F.col("line"), r"\r\z", ""), F.lit("\n"))
+    return lines.select("seq", utf8_bytes(random_key()).alias("key"), utf8_bytes(text).alias("value"))
+
+
 def replay_messages(lines: DataFrame) -> DataFrame:
     """One message per line: ``seq``, a random key and the line (without a
     trailing carriage return) followed by one newline, as UTF-8 bytes."""
@@ -89,4 +115,5 @@ def trips_as_messages(trips: DataFrame) -> DataFrame:
     return trips.select(utf8_bytes(random_key()).alias("key"), utf8_bytes(trip_csv_line()).alias("value"))
 
 
-__all__ = ["numbered_lines", "replay_messages", "replay_chunks", "trips_as_messages", "as_topic_rows"]
+__all__ = ["numbered_lines", "replay_messages", "replay_chunks", "trips_as_messages", "as_topic_rows",
+           "read_line_files", "file_replay_messages"]
