@@ -23,7 +23,12 @@ def utf8_bytes(text: Column) -> Column:
 
 def strip_line_ending(text: Column) -> Column:
     """Remove one trailing line ending (LF, CRLF or a lone CR)."""
-    return F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
+    n = F.length(text)
+    return (
+        F.when(text.endswith("\r\n"), text.substr(F.lit(1), n - 2))
+        .when(text.endswith("\n") | text.endswith("\r"), text.substr(F.lit(1), n - 1))
+        .otherwise(text)
+    )
 
 
 def random_key() -> Column:
