@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from wintally.plans import batch_stats as b
@@ -30,10 +32,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    actual = spark_rows(job(spark, sf001))
-    expected = duck(sf001, sql)
+def test_matches_reference_sql(spark, data_root, folder, job, sql):
+    tables = os.path.join(data_root, folder)
+    actual = spark_rows(job(spark, tables))
+    expected = duck(tables, sql)
     assert_same_rows(actual, expected, KEY)
 
 
