@@ -78,3 +78,19 @@ def test_consistency_check_flags_differences(spark, sf001):
     assert [r["side"] for r in flagged] == ["differs"]
     missing = streams.consistency(batch.exceptAll(one), batch, trips, spec).collect()
     assert [r["side"] for r in missing] == ["batch_only"]
+
+
+def test_stream_with_rocksdb_state(spark, sf0001):
+    from wintally.streaming.stats_stream import use_rocksdb_state
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    use_rocksdb_state(spark)
+    try:
+        got = spark_rows(streams.trip_window_stats_stream(spark, sf0001))
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    assert_same_rows(got, spark_rows(_batch(spark, sf0001, flagship_spec())), KEY)

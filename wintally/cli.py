@@ -29,7 +29,7 @@ from .sources.trip_files import clean_inferred, read_trip_csv, write_csv
 from .spec import StatsSpec
 from .streaming.replay import deliver_chunks, stage_chunks, topic_publisher
 from .streaming.sinks import ConsoleSink, TopicSink
-from .streaming.stats_stream import start_stats_stream
+from .streaming.stats_stream import start_stats_stream, use_rocksdb_state
 from .streaming.store_stream import RejectsTable, start_store_stream
 
 
@@ -45,6 +45,8 @@ def _trigger(args) -> dict:
 
 def stats(spark: SparkSession, args) -> None:
     spec = StatsSpec.from_args(*args.params)
+    if args.state == "rocksdb":
+        use_rocksdb_state(spark)
     source = _topic(args, args.input, "initial_data")
     sink = _topic(args, args.output, "aggregated_results")
     query = start_stats_stream(spark, source.read_stream(spark, "latest" if args.kafka else "earliest"), spec,
@@ -85,6 +87,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default="30 seconds")
     p.add_argument("--once", action="store_true")
+    p.add_argument("--state", choices=["rocksdb", "memory"], default="rocksdb",
+                   help="where aggregation state lives (RocksDB keeps it off the heap)")
     p = sub.add_parser("store", help="the storage service")
     p.add_argument("--input", required=True)
     p.add_argument("--table", required=True)

@@ -29,6 +29,16 @@ from .sinks import SnapshotFolderSink, fan_out
 # Default refresh: a complete snapshot every 30 seconds.
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
+# State store that keeps aggregation state off the JVM heap, on local disk
+# of each executor, with incremental checkpoints.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB; set before a query's first start
+    (a checkpoint keeps the store it was made with)."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
 
 @dataclass
 class SnapshotTracker:
