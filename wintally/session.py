@@ -19,11 +19,15 @@ UTC = "UTC"
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the settings the jobs rely on: UTC times and adaptive execution."""
+    """Pin the settings the jobs rely on: UTC times, adaptive execution, and
+    no whole-stage code too large for the JIT."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Generated methods above the JIT's size limit would run interpreted; let
+    # such stages (the 19-field trip parse) fall back to compiled expressions.
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     return spark
 
 
