@@ -21,7 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from .session import prepare_session
+from .session import new_run_dir, prepare_session
 from .sources.replay import as_topic_rows, file_replay_messages
 from .sources.result_table import ResultTable, window_min_key_table
 from .sources.topics import FolderTopic, KafkaTopic
@@ -65,7 +65,7 @@ def store(spark: SparkSession, args) -> None:
 def replay(spark: SparkSession, args) -> None:
     target = _topic(args, args.output, "initial_data")
     messages = as_topic_rows(file_replay_messages(spark, args.files), target.name)
-    staged = args.output.rstrip("/") + "_staged"
+    staged = new_run_dir(spark, "replay-staged")
     chunks = stage_chunks(messages, F.floor(F.col("offset") / args.chunk), staged)
     deliver_chunks(spark, staged, chunks, topic_publisher(target), args.pace)
 
