@@ -68,12 +68,17 @@ class FolderTopic:
         return spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
 
     def read_stream(self, spark: SparkSession, starting: str = "earliest", max_per_trigger: int | None = None) -> DataFrame:
-        """A stream over the folder; every file already there counts as earliest."""
+        """A stream over the folder, oldest files first.
+
+        A new checkpoint starts from the earliest file (a folder has no
+        "latest" position); a resumed one goes on after the files it has
+        recorded.  Files that vanish before they are read are skipped.
+        """
+        if starting != "earliest":
+            raise ValueError("a folder topic can only be read from its earliest file")
         reader = spark.readStream.schema(TOPIC_SCHEMA).option("ignoreMissingFiles", "true")
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-        if starting == "latest":
-            reader = reader.option("latestFirst", "false")
         return reader.parquet(self.path)
 
     def append(self, messages: DataFrame, files: int | None = None) -> None:
