@@ -41,6 +41,13 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
     assert_same_rows(actual, expected, KEY)
 
 
+def test_columns_are_the_result_columns(spark, sf001):
+    from wintally.schemas import STATS_COLUMNS
+
+    for job, _ in CASES:
+        assert job(spark, sf001).columns == STATS_COLUMNS
+
+
 def test_sliding_counts_each_trip_twice(spark, sf001):
     from pyspark.sql import functions as F
 

@@ -51,8 +51,12 @@ def _check(spark, messages_df, values):
 
 
 def test_hand_made_lines(spark):
+    from wintally.sources.trip_messages import REASONS
+
     df = _messages(spark, HAND_MADE)
     _check(spark, df, {(0, i): v for i, v in enumerate(HAND_MADE)})
+    seen = {r["reason"] for r in quarantine_trip_messages(df).collect()}
+    assert seen == set(REASONS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -1,11 +1,10 @@
 """Event-time windows aligned to 1970-01-01 00:00 UTC.
 
 A window ``[start, start + length)`` has a start that is a multiple of the
-slide; tumbling windows are those whose slide equals their length.  Two forms
-are offered: :func:`time_window` is Spark's own ``window`` and is what single
-queries and streams use; :func:`window_starts` computes the same windows by
-epoch arithmetic when the lengths are columns (one scan serving many
-queries with different lengths).
+slide; tumbling windows are those whose slide equals their length.
+:func:`time_window` is Spark's own ``window``, used by single queries and
+streams; the one-scan runner for many specs computes the same windows by
+epoch arithmetic (see :mod:`wintally.operators.multi_spec`).
 """
 
 from __future__ import annotations
@@ -21,26 +20,3 @@ def time_window(ts: Column, window_s: int, slide_s: int) -> Column:
     if slide_s == window_s:
         return F.window(ts, f"{window_s} seconds")
     return F.window(ts, f"{window_s} seconds", f"{slide_s} seconds")
-
-
-def window_starts(ts: Column, window_s: Column | int, slide_s: Column | int) -> Column:
-    """Array of the start times (epoch microseconds) of every window holding ``ts``.
-
-    The latest start is ``ts`` rounded down to a multiple of the slide; the
-    others step back one slide at a time while the window still covers ``ts``.
-    A null time gives a null array.
-    """
-    length = F.lit(window_s) if isinstance(window_s, int) else window_s
-    slide = F.lit(slide_s) if isinstance(slide_s, int) else slide_s
-    us = F.unix_micros(ts)
-    length_us = length.cast("long") * MICROS
-    slide_us = slide.cast("long") * MICROS
-    last = us - F.pmod(us, slide_us)
-    k = F.ceil(length_us / slide_us).cast("int")
-    steps = F.sequence(F.lit(0), k - 1)
-    starts = F.transform(steps, lambda j: last - j.cast("long") * slide_us)
-    return F.filter(starts, lambda s: s + length_us > us)
-
-
-def micros_to_time(us: Column) -> Column:
-    return F.timestamp_micros(us)

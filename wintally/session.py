@@ -77,8 +77,3 @@ def spread_thin(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
-
-
-def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """:func:`read_table`, spread over the cores when the files are few."""
-    return spread_thin(read_table(spark, tables_dir, name))
