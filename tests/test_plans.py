@@ -41,3 +41,9 @@ def test_lineitem_filter_and_columns_reach_the_scan(spark, sf001):
 def test_decode_reads_only_what_it_needs(spark, sf001):
     plan = _plan(trip_data.decode_trip_messages(spark, sf001))
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan
+
+
+def test_window_slice_reads_one_date_partition(spark, sf001):
+    df = results.result_table_window_slice(spark, sf001)
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(window_date" in plan and "2015-01-15" in plan
