@@ -72,7 +72,7 @@ def test_consistency_check_flags_differences(spark, sf001):
 
     trips = all_trips(messages)
     batch = stats_of_messages(messages, spec.with_options(exact_median=True))
-    one = batch.orderBy("window_start").limit(1)
+    one = batch.orderBy("window_start", "window_end", F.col("group_value").asc_nulls_first()).limit(1)
     tampered = batch.exceptAll(one).unionByName(one.withColumn("count", F.col("count") + 1))
     flagged = streams.consistency(tampered, batch, trips, spec).collect()
     assert [r["side"] for r in flagged] == ["differs"]
