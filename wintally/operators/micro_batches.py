@@ -51,9 +51,10 @@ def snapshot_summary(trips: DataFrame, spec: StatsSpec, size: int = 1000) -> Dat
         .join(changed, "batch_id", "left")
         .fillna(0, ["new_groups", "rows", "changed"])
         .withColumn("_blk", F.floor(F.col("batch_id") / BATCH_BLOCK))
+        .withColumn("_blk2", F.floor(F.col("batch_id") / (BATCH_BLOCK * BATCH_BLOCK)))
     )
-    with_groups = running_total(per_batch, ["batch_id"], "_blk", "new_groups", "groups")
-    with_counted = running_total(with_groups, ["batch_id"], "_blk", "rows", "counted")
+    with_groups = running_total(per_batch, ["batch_id"], "_blk", "new_groups", "groups", coarse=["_blk2"])
+    with_counted = running_total(with_groups, ["batch_id"], "_blk", "rows", "counted", coarse=["_blk2"])
     return with_counted.select(
         "batch_id", "groups", "counted", F.col("changed").cast("long").alias("changed")
     )

@@ -70,26 +70,35 @@ def _join_blocks(rows: DataFrame, blocks: DataFrame, keys: list[str]) -> DataFra
 
 
 def running_total(df: DataFrame, order: list[str], block: str, value: str | None = None,
-                  out: str = "total") -> DataFrame:
+                  out: str = "total", coarse: list[str] | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` (or the row count) over all rows up to
     and including this one in ``order`` across the whole table.
 
     ``block`` names a column that does not decrease along ``order`` (for
     example the first order column).  Totals per block are summed along the
-    block order in a table of one row per block; inside a block a window
-    over that block adds the rest.
+    block order; inside a block a window over that block adds the rest.
+    ``coarse`` lists ever coarser such columns (each constant within a
+    block, for example a file name above a block of its lines): the block
+    totals are then summed the same way, level by level, so no level's
+    table goes to a single task unless it is the coarsest one.
     """
+    coarse = list(coarse or [])
     amount = F.col(value) if value else F.lit(1)
     d = df.withColumn("_amount", amount)
-    totals = d.groupBy(block).agg(F.sum("_amount").alias("_n"))
-    running = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(block, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base"))
+    totals = d.groupBy(block, *coarse).agg(F.sum("_amount").alias("_n"))
+    if coarse:
+        prefix = running_total(totals, [block], coarse[0], "_n", "_upto", coarse[1:])
+        totals = prefix.select(block, (F.col("_upto") - F.col("_n")).alias("_base"))
+    else:
+        running = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+        totals = totals.select(block, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base"))
     within = Window.partitionBy(block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_in", F.sum("_amount").over(within))
     joined = null_safe_join(d, totals, [block])
     return joined.withColumn(out, (F.col("_base") + F.col("_in")).cast("long")).drop("_base", "_in", "_amount")
 
 
-def ordered_positions(df: DataFrame, order: list[str], block: str, out: str = "pos") -> DataFrame:
+def ordered_positions(df: DataFrame, order: list[str], block: str, out: str = "pos",
+                      coarse: list[str] | None = None) -> DataFrame:
     """Add ``out``: 1-based position of each row in ``order`` over the whole table."""
-    return running_total(df, order, block, None, out)
+    return running_total(df, order, block, None, out, coarse)

@@ -35,8 +35,9 @@ CSV_LINE_OPTIONS = {
 def numbered_lines(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """Lines with ``seq`` = 0, 1, 2, ... in order of file_name, then line_no."""
     blocked = lines.withColumn("_blk", F.struct("file_name", F.floor(F.col("line_no") / block).alias("b")))
-    ranked = ordered_positions(blocked, ["file_name", "line_no"], "_blk", "_pos")
-    return ranked.withColumn("seq", F.col("_pos") - 1).drop("_pos", "_blk")
+    blocked = blocked.withColumn("_file", F.col("file_name"))
+    ranked = ordered_positions(blocked, ["file_name", "line_no"], "_blk", "_pos", coarse=["_file"])
+    return ranked.withColumn("seq", F.col("_pos") - 1).drop("_pos", "_blk", "_file")
 
 
 def read_line_files(spark, path: str) -> DataFrame:
@@ -53,8 +54,8 @@ def read_line_files(spark, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    blocked = raw.withColumn("_blk", F.struct("file_name", "_start"))
-    ranked = ordered_positions(blocked, ["file_name", "_start", "_row"], "_blk", "_pos")
+    blocked = raw.withColumn("_blk", F.struct("file_name", "_start")).withColumn("_file", F.col("file_name"))
+    ranked = ordered_positions(blocked, ["file_name", "_start", "_row"], "_blk", "_pos", coarse=["_file"])
     return ranked.select("file_name", (F.col("_pos") - 1).alias("seq"), "line")
 
 
