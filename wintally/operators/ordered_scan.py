@@ -26,28 +26,43 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def prior_max(df: DataFrame, keys: list[str], order: str, value: str, block: Column, out: str) -> DataFrame:
+def prior_max(df: DataFrame, keys: list[str], order: str, value: str, block: Column, out: str,
+              levels: int = 1, fanout: int = 1024) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the same key earlier in ``order``.
 
     ``block`` must not decrease along ``order`` within a key (for example
-    ``floor(offset / 65536)``).  Rows earlier in the same block are scanned
-    by a window over (key, block); earlier blocks contribute through one
-    maximum per block, scanned by a window over the small block table.
+    ``floor(offset / 65536)``) and must be a whole number.  Rows earlier in
+    the same block are scanned by a window over (key, block); earlier blocks
+    contribute through one maximum per block.  That block table is scanned
+    the same way, with blocks of ``fanout`` blocks, for ``levels`` more
+    levels, so a key with very many blocks is still spread over tasks.
     """
     d = df.withColumn("_blk", block)
     within = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_within", F.max(value).over(within))
     blocks = d.groupBy(*keys, "_blk").agg(F.max(value).alias("_blk_max"))
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(*keys, "_blk", F.max("_blk_max").over(before).alias("_before"))
+    if levels > 0:
+        name = f"_b{levels}"
+        renamed = blocks.select(*keys, F.col("_blk").alias(name), "_blk_max")
+        blocks = prior_max(renamed, keys, name, "_blk_max", F.floor(F.col(name) / fanout), f"_m{levels}",
+                           levels - 1, fanout).select(*keys, F.col(name).alias("_blk"),
+                                                      F.col(f"_m{levels}").alias("_before"))
+    else:
+        before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = blocks.select(*keys, "_blk", F.max("_blk_max").over(before).alias("_before"))
     joined = _join_blocks(d, blocks, keys)
     return joined.withColumn(out, F.greatest("_within", "_before")).drop("_blk", "_within", "_before")
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str], values: list[str], block: Column,
-                 prefix: str = "prev_") -> DataFrame:
+                 prefix: str = "prev_", levels: int = 1, fanout: int = 1024) -> DataFrame:
     """Add ``prefix + v`` for each of ``values``: its value on the previous row
-    of the same key along ``order`` (null on the first row)."""
+    of the same key along ``order`` (null on the first row).
+
+    ``block`` is a whole number that does not decrease along ``order``; the
+    table of each block's last row is scanned the same way over blocks of
+    ``fanout`` blocks, for ``levels`` more levels.
+    """
     d = df.withColumn("_blk", block)
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
     d = d.withColumn("_first_in_blk", F.row_number().over(w) == 1)
@@ -55,8 +70,15 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], values: list[
         d = d.withColumn(f"_lag_{v}", F.lag(v).over(w))
     order_struct = F.struct(*[F.col(c) for c in order])
     blocks = d.groupBy(*keys, "_blk").agg(F.max_by(F.struct(*values), order_struct).alias("_last"))
-    by_block = Window.partitionBy(*keys).orderBy("_blk")
-    blocks = blocks.select(*keys, "_blk", F.lag("_last").over(by_block).alias("_before"))
+    if levels > 0:
+        name = f"_b{levels}"
+        renamed = blocks.select(*keys, F.col("_blk").alias(name), "_last")
+        blocks = previous_row(renamed, keys, [name], ["_last"], F.floor(F.col(name) / fanout), "_p",
+                              levels - 1, fanout).select(*keys, F.col(name).alias("_blk"),
+                                                         F.col("_p_last").alias("_before"))
+    else:
+        by_block = Window.partitionBy(*keys).orderBy("_blk")
+        blocks = blocks.select(*keys, "_blk", F.lag("_last").over(by_block).alias("_before"))
     joined = _join_blocks(d, blocks, keys)
     for v in values:
         joined = joined.withColumn(
