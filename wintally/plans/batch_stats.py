@@ -23,6 +23,7 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_spec(spark: SparkSession, tables_dir: str, spec: StatsSpec) -> DataFrame:
+    """Window statistics of any specification over the typed trips."""
     return window_statistics(trips(spark, tables_dir), spec)
 
 
