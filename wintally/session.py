@@ -10,7 +10,6 @@ never share files.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,23 +33,11 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    On a cluster this must be configured: staging data on a machine-local
-    folder would break as soon as a task runs on another executor.  A
-    session in local mode (one machine) without one gets a fresh temporary
-    folder.
+    Where none is set, a folder in the warehouse serves, which all executors
+    share as well.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wintally-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (a folder every "
-            "executor can reach) or call SparkContext.setCheckpointDir first"
-        )
-    return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
