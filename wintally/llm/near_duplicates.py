@@ -181,33 +181,36 @@ def near_duplicates(
 
     test = plausible("x", "y", percent / 100, miss)
     apart = reduce(lambda a, b: a + b, [differences("x", "y", i) for i in range(BATCHES)])
-    labels = entries.select("id", F.col("id").alias("label")).distinct()
-    links = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        members = staging.keep(entries.join(labels, "id"), "members") if turn else entries.withColumn("label", F.col("id"))
+    labels = staging.keep(entries.select("id", F.col("id").alias("label")).distinct(), "labels")
+    turn = 0
+    while turn <= PIVOT_ROUNDS:
+        members = entries.join(labels, "id")
+        mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        members = staging.keep(members.join(mixed.where("low <> high").select("key"), "key"), "members")
         if turn < PIVOT_ROUNDS:
-            order = F.xxhash64("id", F.lit(turn))
-            pivot = members.groupBy("key").agg(
-                F.min_by(F.struct("id", "label", *SKETCH), F.struct(order, "id")).alias("pivot"),
-                F.min("label").alias("low"), F.max("label").alias("high"),
-            ).where("low <> high").select("key", "pivot.*")
-            met = members.alias("x").join(pivot.alias("y"), "key").where("x.label <> y.label").where(test)
-            part = "x.id" if turn == 0 else "x.label"
+            order = F.struct(F.xxhash64("id", F.lit(turn)), "id")
+            pivot = members.groupBy("key").agg(F.min_by(F.struct("id", "label", *SKETCH), order).alias("pivot"))
+            met = members.alias("x").join(pivot.select("key", "pivot.*").alias("y"), "key").where("x.label <> y.label").where(test)
             # One candidate for each part, the most similar: others wait until it is known what this one joins.
-            pairs = met.groupBy(F.col(part)).agg(
+            pairs = met.groupBy("x.label").agg(
                 F.min(F.struct(apart.alias("apart"), F.col("x.id").alias("a"), F.col("y.id").alias("b"))).alias("best")
             ).select("best.a", "best.b")
         else:
-            mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-            members = members.join(mixed.where("low <> high").select("key"), "key")
             pairs = members.alias("x").join(members.alias("y"), "key").where("x.id < y.id and x.label <> y.label")
             pairs = pairs.where(test).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = staging.keep(verified(pairs, texts, shingle_words, percent), "links")
-        links = found if links is None else links.union(found)
-        joined = components(links, staging)
-        labels = entries.select("id").distinct().join(joined.withColumnRenamed("node", "id"), "id", "left")
-        labels = labels.select("id", F.coalesce("component", "id").alias("label"))
+        empty = found.isEmpty()
+        # When pivots lead to nothing more, all that is still apart is compared.
+        turn = PIVOT_ROUNDS if empty and turn < PIVOT_ROUNDS else turn + 1
+        if empty:
+            continue
+        ends = found.join(labels.select(F.col("id").alias("a"), F.col("label").alias("from")), "a")
+        ends = ends.join(labels.select(F.col("id").alias("b"), F.col("label").alias("to")), "b")
+        merged = components(ends.select(F.col("from").alias("a"), F.col("to").alias("b")), staging)
+        labels = labels.join(merged.withColumnRenamed("node", "label"), "label", "left")
+        labels = staging.keep(labels.select("id", F.coalesce("component", "label").alias("label")), "labels")
+    joined = labels.select(F.col("id").alias("node"), F.col("label").alias("component"))
     result = (
         profile.join(nodes, prints, "left")
         .join(joined, "node", "left")
