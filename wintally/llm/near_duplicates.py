@@ -6,7 +6,7 @@
    candidates together, and a sketch of 2 bits per value in 5 batches.
 3. Candidates are compared batch by batch.  After each batch a pair goes if the
    posterior probability of it reaching the threshold falls below the chosen
-   miss probability.
+   miss probability, or if a count of parity bits proves that it can't.
 4. Survivors are verified exactly on their full shingle sets.
 5. Links are joined into components.
 
@@ -33,6 +33,8 @@ BANDS, BAND_SIZE, BATCH = 32, 5, 32
 HASHES = BANDS * BAND_SIZE
 BATCHES = HASHES // BATCH
 SKETCH = [f"s{i}" for i in range(BATCHES)]
+PARITY = [f"p{i}" for i in range(8)]
+CARRIED = ["n_shingles", *SKETCH, *PARITY]
 PIVOT_ROUNDS = 3
 
 _RANDOM = np.random.default_rng(1)
@@ -68,16 +70,19 @@ def profiles(docs: DataFrame, shingle_words: int) -> DataFrame:
                         keys[full, b] = key
                     for i, value in enumerate(least):
                         sketch[full, i // BATCH] |= (value & np.uint64(3)) << np.uint64(2 * (i % BATCH))
-                longs = [pa.array(x.view(np.int64)) for x in (*prints.T.copy(), *sketch.T.copy())]
+                bits = 64 * len(PARITY)
+                odd = np.bincount(row * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=text.rows * bits) & 1
+                parity = np.packbits(odd.astype(bool)).view(np.uint64).reshape(text.rows, -1)
+                longs = [pa.array(x.view(np.int64)) for x in (*prints.T.copy(), *sketch.T.copy(), *parity.T.copy())]
                 flat = pa.array(keys.view(np.int64).ravel())
                 lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat)
                 ids = batch.column("id").slice(text.first, text.rows)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(n), longs[0], longs[1], lists, *longs[2:]],
-                    ["id", "n_shingles", "print_a", "print_b", "keys", *SKETCH],
+                    ["id", "n_shingles", "print_a", "print_b", "keys", *SKETCH, *PARITY],
                 )
 
-    columns = ", ".join(f"{c} long" for c in SKETCH)
+    columns = ", ".join(f"{c} long" for c in SKETCH + PARITY)
     return docs.mapInArrow(
         scan, f"id long, n_shingles long, print_a long, print_b long, keys array<long>, {columns}"
     )
@@ -117,6 +122,16 @@ def plausible(left: str, right: str, threshold: float, miss: float) -> Column:
     return reduce(lambda a, b: a & b, tests)
 
 
+def not_too_different(left: str, right: str, percent: int) -> Column:
+    """False only for pairs that are certainly below the threshold.
+
+    Each shingle flips one of 512 bits.  So two sets differ in at least as many
+    shingles as their bits differ, and their sizes tell how many may.
+    """
+    flipped = " + ".join(f"bit_count({left}.{p} ^ {right}.{p})" for p in PARITY)
+    return F.expr(f"{100 + percent} * ({flipped}) <= {100 - percent} * ({left}.n_shingles + {right}.n_shingles)")
+
+
 def verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -174,12 +189,12 @@ def near_duplicates(
     # Only documents that share a band key with another take part from here on.
     entries = firsts.select(F.explode("keys").alias("key"), "id")
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    entries = entries.join(shared, "key").join(firsts.select("id", *SKETCH), "id")
+    entries = entries.join(shared, "key").join(firsts.select("id", *CARRIED), "id")
     entries = staging.keep(entries, "entries")
     texts = docs.join(entries.select("id").distinct(), "id", "left_semi")
     texts = staging.keep(texts, "texts")
 
-    test = plausible("x", "y", percent / 100, miss)
+    test = plausible("x", "y", percent / 100, miss) & not_too_different("x", "y", percent)
     apart = reduce(lambda a, b: a + b, [differences("x", "y", i) for i in range(BATCHES)])
     labels = staging.keep(entries.select("id", F.col("id").alias("label")).distinct(), "labels")
     turn = 0
@@ -188,8 +203,8 @@ def near_duplicates(
         mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
         members = staging.keep(members.join(mixed.where("low <> high").select("key"), "key"), "members")
         if turn < PIVOT_ROUNDS:
-            order = F.struct(F.xxhash64("id", F.lit(turn)), "id")
-            pivot = members.groupBy("key").agg(F.min_by(F.struct("id", "label", *SKETCH), order).alias("pivot"))
+            order = F.struct(F.xxhash64("id", "key", F.lit(turn)), "id")  # each bucket has a pivot of its own
+            pivot = members.groupBy("key").agg(F.min_by(F.struct("id", "label", *CARRIED), order).alias("pivot"))
             met = members.alias("x").join(pivot.select("key", "pivot.*").alias("y"), "key").where("x.label <> y.label").where(test)
             # One candidate for each part, the most similar: others wait until it is known what this one joins.
             pairs = met.groupBy("x.label").agg(
