@@ -75,12 +75,3 @@ def test_plan_pushes_filter_and_shuffles_once(spark, sf001):
     assert "ReadSchema: struct<VendorID:int,tpep_pickup_datetime:timestamp,passenger_count:int,trip_distance:double>" in plan
     assert plan.count("hashpartitioning") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-def test_thin_input_is_spread_but_wide_input_is_not(spark, sf001):
-    from wintally.session import spread_thin
-
-    thin = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
-    assert spread_thin(thin).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    wide = thin.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_thin(wide) is wide

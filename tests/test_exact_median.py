@@ -36,3 +36,18 @@ def test_band_median_is_exact(spark, accuracy):
         want = _lower_median([x for k, x in data if k == key and x is not None])
         g = got[key]
         assert (math.isnan(g) and math.isnan(want)) or g == want, (key, g, want)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 8])
+def test_medians_of_a_group_whose_nan_are_spread_over_tasks(spark, partitions):
+    from wintally.functions.stats import statistics
+
+    values = [float(i) for i in range(1, 31)] + [float("nan")] * 20
+    more = {"mixed": (values, 25.0), "mostly": ([1.0] + [float("nan")] * 5, float("nan")), "inf": ([float("inf")] * 3 + [float("nan")], float("inf"))}
+    data = [(k, v) for k, (vs, _) in more.items() for v in vs]
+    df = spark.createDataFrame(data, "k string, x double").repartition(partitions)
+    exact = {r["k"]: r["median"] for r in exact_lower_median(df, ["k"], "x").collect()}
+    sketch = {r["k"]: r["median"] for r in df.groupBy("k").agg(*statistics("x")).collect()}
+    for key, (_, want) in more.items():
+        for got in (exact[key], sketch[key]):
+            assert got == want or (math.isnan(got) and math.isnan(want)), (key, got)

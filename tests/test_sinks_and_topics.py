@@ -31,13 +31,17 @@ def test_kafka_options():
 
 def test_folder_topic_offsets_grow_with_each_publish(spark):
     topic = FolderTopic(new_run_dir(spark, "topic"), "aggregated_results")
-    rows = spark.range(5).select(F.lit(None).cast("binary").alias("key"), F.col("id").cast("string").alias("value"))
-    topic.publish(rows, sequence=0)
-    topic.publish(rows, sequence=1)
-    got = topic.read(spark).collect()
-    assert len(got) == 10 and len({r["offset"] for r in got}) == 10
-    first = max(r["offset"] for r in got if r["offset"] < (1 << 40))
-    assert all(r["offset"] > first for r in got if r["offset"] >= (1 << 40))
-    assert {bytes(r["value"]).decode() for r in got} == {str(i) for i in range(5)}
+    rows = spark.range(3000).select(F.lit(None).cast("binary").alias("key"), F.col("id").cast("string").alias("value"))
+    topic.publish(rows.repartition(300))
+    first = {r["offset"] for r in topic.read(spark).collect()}
+    topic.publish(rows.repartition(300))
+    both = {r["offset"] for r in topic.read(spark).collect()}
+    assert len(first) == 3000 and len(both) == 6000
+    assert min(both - first) > max(first)
     with pytest.raises(ValueError):
         topic.read_stream(spark, "latest")
+
+
+def test_console_prints_every_row(spark, capsys):
+    ConsoleSink()(spark.range(100), 1)
+    assert {str(i) for i in range(100)} <= set(capsys.readouterr().out.split("\n"))

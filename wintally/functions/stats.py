@@ -21,15 +21,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def median(measure: str, exact: bool = False, accuracy: int = 10000) -> Column:
-    """Median of the named measure column."""
+def median(measure: str, exact: bool = False, accuracy: int = 10000, floating: bool = True) -> Column:
+    """Median of the named measure column.
+
+    The sketch can't merge NaN, so for ``floating`` measures it gets +Infinity
+    in its place; the counts tell which of the two the answer stands for.
+    """
     if exact:
         return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{measure}`)")
-    return F.percentile_approx(F.col(measure), 0.5, accuracy)
+    x = F.col(measure)
+    if not floating:
+        return F.percentile_approx(x, 0.5, accuracy)
+    largest = F.lit(float("inf"))
+    found = F.percentile_approx(F.when(F.isnan(x), largest).otherwise(x), 0.5, accuracy)
+    in_nan = F.ceil(F.count(x) / 2) > F.count(F.when(~F.isnan(x), x))
+    return F.when((found == largest) & in_nan, F.lit(float("nan"))).otherwise(found)
+
 
+def statistics(measure_name: str, exact_median: bool = False, accuracy: int = 10000,
+               floating: bool = True) -> list[Column]:
+    """Aggregate expressions, named as the result columns, of a measure column.
 
-def statistics(measure_name: str, exact_median: bool = False, accuracy: int = 10000) -> list[Column]:
-    """Aggregate expressions, named as the result columns, of a measure column."""
+    ``floating`` tells whether the measure is a float or double, which can hold NaN.
+    """
     measure = F.col(measure_name)
     return [
         F.count(F.lit(1)).alias("count"),
@@ -39,5 +53,5 @@ def statistics(measure_name: str, exact_median: bool = False, accuracy: int = 10
         F.avg(measure).alias("avg"),
         F.coalesce(F.stddev_samp(measure), F.lit(0.0)).alias("stddev"),
         F.coalesce(F.var_samp(measure), F.lit(0.0)).alias("variance"),
-        median(measure_name, exact_median, accuracy).alias("median"),
+        median(measure_name, exact_median, accuracy, floating).alias("median"),
     ]

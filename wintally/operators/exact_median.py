@@ -32,7 +32,11 @@ def exact_lower_median(rows: DataFrame, keys: list[str], measure: str, out: str
     """One row per group with a non-null measure: ``keys`` and ``out``."""
     d = 2.0 / accuracy
     x = F.col(measure)
-    values = rows.where(x.isNotNull()).select(*keys, x.alias("_x"))
+    floating = rows.select(measure).schema[0].dataType.typeName() in ("float", "double")
+    nan = F.isnan(x) if floating else F.lit(False)
+    # Sketches can't merge NaN: it counts as +Infinity and is told apart by a flag.
+    number = F.when(nan, F.lit(float("inf"))).otherwise(x) if floating else x
+    values = rows.where(x.isNotNull()).select(*keys, number.alias("_x"), nan.alias("_nan"))
     bounds = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_x", [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy).alias("_b"),
@@ -40,11 +44,11 @@ def exact_lower_median(rows: DataFrame, keys: list[str], measure: str, out: str
     joined = null_safe_join(values, bounds, keys)
     below = F.col("_x") < F.col("_lo")
     band = joined.where(F.col("_x") <= F.col("_hi")).groupBy(
-        *keys, below.alias("_below"), F.when(~below, F.col("_x")).alias("_v")
+        *keys, below.alias("_below"), F.when(~below, F.struct("_x", "_nan")).alias("_v")
     ).agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
     ordered = Window.partitionBy(*keys).orderBy(F.col("_below").desc(), F.col("_v").asc_nulls_first())
     running = band.withColumn("_cum", F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     target = F.ceil(F.col("_n") / 2)
-    return running.where(~F.col("_below") & (F.col("_cum") >= target)).groupBy(*keys).agg(
-        F.min("_v").alias(out)
-    )
+    found = running.where(~F.col("_below") & (F.col("_cum") >= target)).groupBy(*keys).agg(F.min("_v").alias("_v"))
+    value = F.when(F.col("_v._nan"), F.lit(float("nan"))).otherwise(F.col("_v._x")) if floating else F.col("_v._x")
+    return found.select(*keys, value.alias(out))

@@ -53,12 +53,13 @@ def window_statistics(rows: DataFrame, spec: StatsSpec) -> DataFrame:
     window = time_window(F.col(spec.time_column), spec.window_s, spec.slide_s)
     windowed = kept.select(window.alias("window"), F.col(spec.group_column).alias("group_value"), spec.measure)
     grouped = windowed.groupBy("window", "group_value")
+    floating = windowed.schema[spec.measure].dataType.typeName() in ("float", "double")
     if spec.exact_median:
-        stats = grouped.agg(*statistics(spec.measure)[:-1])
+        stats = grouped.agg(*statistics(spec.measure, floating=floating)[:-1])
         medians = exact_lower_median(windowed, ["window", "group_value"], spec.measure)
         stats = null_safe_join(stats, medians, ["window", "group_value"], how="left")
     else:
-        stats = grouped.agg(*statistics(spec.measure, accuracy=spec.median_accuracy))
+        stats = grouped.agg(*statistics(spec.measure, accuracy=spec.median_accuracy, floating=floating))
     if spec.min_count > 1:
         stats = stats.where(F.col("count") >= spec.min_count)
     return stats.select(

@@ -45,22 +45,12 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/wintally/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run took from :func:`new_run_dir`."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a table folder, such as ``taxi_trips``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread_thin(df: DataFrame) -> DataFrame:
-    """Spread input that arrives in fewer partitions than the cluster has cores.
-
-    A scan of few, unsplittable files (one row group each) yields a task per
-    file; the CPU-heavy parsing after it would then run on a handful of
-    cores.  Input that already has enough partitions, as any large input
-    does, is left alone, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -24,6 +24,16 @@ from ..functions.json_results import parse_document
 from ..functions.text import utf8_text
 from ..schemas import STORED_COLUMNS
 
+# Inside an array, text that follows the object or a second object is an error.
+_ARRAY = """try_parse_json(concat('{"a":[', value_text, ']}'))"""
+ONE_OBJECT = (
+    f"coalesce(startswith(schema_of_variant(try_variant_get({_ARRAY}, '$.a[0]', 'variant')), 'OBJECT') "
+    f"and try_variant_get({_ARRAY}, '$.a[1]', 'variant') is null, false)"
+)
+PLAIN_GROUP = (
+    f"schema_of_variant(try_variant_get({_ARRAY}, '$.a[0].group_value', 'variant')) "
+    "rlike '^(STRING|BIGINT|DOUBLE|FLOAT|DECIMAL)'"
+)
 MESSAGE_COLUMNS = ["partition", "offset", "timestamp"]
 
 
@@ -34,7 +44,8 @@ def classify_result_messages(messages: DataFrame, keep: list[str] | None = None)
     docs = texts.select(
         *keep,
         "value_text",
-        F.json_object_keys("value_text").isNotNull().alias("_object"),
+        F.expr(ONE_OBJECT).alias("_object"),
+        F.expr(PLAIN_GROUP).alias("_plain"),
         parse_document(F.col("value_text")).alias("_doc"),
     )
     flat = docs.select(
@@ -44,7 +55,7 @@ def classify_result_messages(messages: DataFrame, keep: list[str] | None = None)
         F.col("_doc.window.start").try_cast("timestamp").alias("window_start"),
         F.col("_doc.window.end").try_cast("timestamp").alias("window_end"),
         F.col("_doc.group_column_name").alias("group_column_name"),
-        F.col("_doc.group_value").alias("group_column_value"),
+        F.when(F.col("_plain"), F.col("_doc.group_value")).alias("group_column_value"),
         F.col("_doc.condition").alias("condition"),
         *[F.col(f"_doc.{c}").alias(c) for c in STORED_COLUMNS[5:]],
     )

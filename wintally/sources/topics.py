@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..schemas import TOPIC_SCHEMA
 
@@ -93,12 +94,20 @@ class FolderTopic:
             out = out.repartitionByRange(files, "partition", "offset")
         out.write.mode("append").parquet(self.path)
 
-    def publish(self, messages: DataFrame, sequence: int = 0) -> None:
+    def _next_offset(self, spark: SparkSession) -> int:
+        """The offset after the largest one in the folder."""
+        try:
+            last = spark.read.schema(TOPIC_SCHEMA).parquet(self.path).agg(F.max("offset")).first()[0]
+        except AnalysisException:  # nothing published yet
+            last = None
+        return 0 if last is None else last + 1
+
+    def publish(self, messages: DataFrame) -> None:
         """Append ``key``/``value`` messages, as a broker would receive them.
 
-        The writing task becomes the partition; offsets are unique and grow
-        with ``sequence`` (a batch number), so later publishes order after
-        earlier ones.  All messages of one call share one broker time.
+        Offsets are unique and start after the largest one in the folder, so
+        later publishes order after earlier ones.  One process publishes at a
+        time.  All messages of one call share one broker time.
         """
         value = F.col("value")
         if dict(messages.dtypes).get("value") == "string":
@@ -109,7 +118,7 @@ class FolderTopic:
             value.alias("value"),
             F.lit(self.name).alias("topic"),
             F.lit(0).alias("partition"),
-            (F.lit(sequence).cast("long") * (1 << 40) + F.monotonically_increasing_id()).alias("offset"),
+            (F.lit(self._next_offset(messages.sparkSession)).cast("long") + F.monotonically_increasing_id()).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
