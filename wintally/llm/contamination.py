@@ -41,7 +41,8 @@ class ItemBlock:
 
     @classmethod
     def of(cls, texts: list[str | None]) -> ItemBlock:
-        each, seed, item, place = [], [], [], []
+        each, seed = [], [np.zeros(0, np.uint64)]
+        item, place = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for text in text_slices(pa.array(texts, pa.string())):
             found = words(text)
             cut = np.searchsorted(found.row, np.arange(text.rows + 1))

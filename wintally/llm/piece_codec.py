@@ -40,9 +40,9 @@ class PieceTransducer:
             state = self.start
             for char in piece:
                 state = state.setdefault(char, {})
-            state[""] = (number, -model.scores[number])
+            state[""] = (number, np.float32(-model.scores[number]))
         least = min((model.scores[i] for i in model.words().values()), default=0.0)
-        self.other = UNKNOWN_PENALTY - least
+        self.other = np.float32(UNKNOWN_PENALTY - least)
         self.bytes = model.byte_ids() if model.byte_fallback else None
         self.unknown = model.kinds.index(UNKNOWN)
         self.parts = Memo(lambda part: array("i", self.shortest_path(part)).tobytes())
@@ -59,7 +59,7 @@ class PieceTransducer:
         n, start = len(part), self.start
         weight: list[float | None] = [None] * (n + 1)
         piece, origin = [-1] * (n + 1), [0] * (n + 1)
-        weight[0] = 0.0
+        weight[0] = np.float32(0)  # as the format's own sums
         for i in range(n):
             total = weight[i]
             if total is None:
