@@ -9,6 +9,10 @@ encoding.
 For a unigram model an arc weighs its piece's negative score.  For a BPE model
 all arcs weigh nothing, but two neighbours that the merge order would not leave
 side by side weigh infinitely much, which leaves the one path that merging gives.
+
+Parts of a text that no piece reaches over are encoded on their own.  With a unigram
+model, a path can differ from another implementation's where two paths weigh the
+same but for the rounding of a sum that ran over the text before.
 """
 
 from __future__ import annotations
