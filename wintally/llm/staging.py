@@ -31,10 +31,11 @@ def components(edges: DataFrame, staging: Staging) -> DataFrame:
 
     ``edges`` has long columns ``a`` and ``b``.  Returns ``node`` and
     ``component``, the smallest node of each component, for every node that has
-    an edge.  Each pass lets every node follow the neighbour, or itself, that
-    comes first in an order drawn anew for the pass, and merges the nodes that
-    follow the same one; the graph shrinks by a constant share a pass, also for
-    long chains.
+    an edge.  Each pass lets every node follow the neighbour, or itself, that has
+    the most neighbours, then the one which that node follows, and merges the
+    nodes that end at the same one.  Ties are broken by an order drawn anew for
+    the pass.  So a hub takes in all its neighbours at once, and long chains
+    shrink by a constant share a pass.
     """
     edges = staging.keep(edges.where("a <> b").select("a", "b").distinct(), "edges")
     labels = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
@@ -43,11 +44,12 @@ def components(edges: DataFrame, staging: Staging) -> DataFrame:
     while not edges.isEmpty():
         turn += 1
         both = edges.union(edges.select("b", "a"))
-        rank = F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("h"), "b"))
-        own = F.struct(F.xxhash64("a", F.lit(turn)).alias("h"), F.col("a").alias("b"))
-        follows = staging.keep(
-            both.groupBy("a").agg(rank.alias("first")).select("a", F.least("first", own)["b"].alias("to")), "follows"
-        )
+        order = F.struct((-F.count("*")).alias("n"), F.xxhash64("a", F.lit(turn)).alias("h"), F.col("a").alias("to"))
+        ranked = both.groupBy("a").agg(order.alias("rank")).withColumnRenamed("a", "b")
+        near = both.union(ranked.select(F.col("b").alias("a"), "b"))
+        first = near.join(ranked, "b").groupBy("a").agg(F.min("rank").alias("rank")).select("a", "rank.to")
+        second = first.select(F.col("a").alias("to"), F.col("to").alias("next"))
+        follows = staging.keep(first.join(second, "to").select("a", F.col("next").alias("to")), "follows")
         edges = (
             edges.join(follows.withColumnRenamed("to", "x"), "a")
             .join(follows.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
