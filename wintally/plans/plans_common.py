@@ -24,12 +24,8 @@ def stage_topic(spark: SparkSession, tables_dir: str, table: str, path: str, fil
 
 
 def halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Messages with offsets below half their partition's last offset, and the rest.
-
-    The table of last offsets has one row per topic partition, so it is
-    broadcast.
-    """
+    """Messages with offsets below half their partition's last offset, and the rest."""
     last = messages.groupBy("partition").agg(F.max("offset").alias("_last"))
-    marked = messages.join(F.broadcast(last), "partition").withColumn("_early", F.col("offset") < F.col("_last") / 2)
+    marked = messages.join(last, "partition").withColumn("_early", F.col("offset") < F.col("_last") / 2)
     cols = messages.columns
     return marked.where("_early").select(*cols), marked.where(~F.col("_early")).select(*cols)
