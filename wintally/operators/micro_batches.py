@@ -60,14 +60,12 @@ def snapshot_summary(trips: DataFrame, spec: StatsSpec, size: int = 1000) -> Dat
     )
 
 
-def late_revisions(trips: DataFrame, spec: StatsSpec, size: int = 1000) -> DataFrame:
-    """Per batch with late rows: ``late_rows`` and ``revised_groups``.
-
-    ``seen`` of batch b is the latest event time of kept rows in batches
-    before b; a kept row is late when its window ended at or before ``seen``.
-    """
+def _rows_with_seen(trips: DataFrame, spec: StatsSpec, size: int) -> DataFrame:
+    """Kept rows after the first batch: ``batch_id``, window start ``w``, group
+    ``g`` and ``past_us``, how far the latest event time of kept rows in earlier
+    batches lies past the end of the row's window."""
     if not spec.tumbling:
-        raise ValueError("late revisions are stated for tumbling windows")
+        raise ValueError("late rows are stated for tumbling windows")
     length = spec.window_s * MICROS
     t = F.unix_micros(spec.time_column)
     kept = kept_rows(trips, spec).select(
@@ -79,8 +77,40 @@ def late_revisions(trips: DataFrame, spec: StatsSpec, size: int = 1000) -> DataF
     per_batch = kept.groupBy("batch_id").agg(F.max("t").alias("batch_max"))
     per_batch = per_batch.withColumn("_all", F.lit(0))
     seen = prior_max(per_batch, ["_all"], "batch_id", "batch_max", F.floor(F.col("batch_id") / BATCH_BLOCK), "seen")
-    late = kept.join(seen.select("batch_id", "seen"), "batch_id").where(F.col("w") + length <= F.col("seen"))
+    timed = kept.join(seen.where("seen is not null").select("batch_id", "seen"), "batch_id")
+    return timed.select("batch_id", "w", "g", (F.col("seen") - F.col("w") - length).alias("past_us"))
+
+
+def late_revisions(trips: DataFrame, spec: StatsSpec, size: int = 1000) -> DataFrame:
+    """Per batch with late rows: ``late_rows`` and ``revised_groups``.
+
+    A kept row is late when its window ended at or before the latest event time
+    of kept rows in earlier batches.
+    """
+    late = _rows_with_seen(trips, spec, size).where("past_us >= 0")
     return late.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.count_distinct(F.struct("w", "g")).alias("revised_groups"),
     )
+
+
+def delay_sweep(trips: DataFrame, spec: StatsSpec, delays_min: tuple[int, ...], size: int = 1000) -> DataFrame:
+    """Per watermark delay in minutes: ``dropped_rows``, and ``differing_groups``
+    that lose at least one of them.
+
+    A batch's watermark is the latest event time of kept rows in earlier batches
+    minus the delay; a row is dropped when its window ended at or before it.
+    One aggregation by group serves all delays.
+    """
+    past = F.col("past_us")
+    lost = [F.count_if(past >= d * 60 * MICROS).alias(f"lost_{i}") for i, d in enumerate(delays_min)]
+    groups = _rows_with_seen(trips, spec, size).where("past_us >= 0").groupBy("w", "g").agg(*lost)
+    totals = groups.agg(*[
+        F.struct(
+            F.lit(d).cast("long").alias("delay_minutes"),
+            F.coalesce(F.sum(f"lost_{i}"), F.lit(0)).cast("long").alias("dropped_rows"),
+            F.count_if(F.col(f"lost_{i}") > 0).alias("differing_groups"),
+        ).alias(f"d{i}")
+        for i, d in enumerate(delays_min)
+    ])
+    return totals.select(F.inline(F.array(*totals.columns)))

@@ -10,16 +10,19 @@ from ..sources.topics import FolderTopic
 
 BOUNDED = {"availableNow": True}
 
+# Files of a staged topic that one micro-batch takes.
+FILES_PER_TRIGGER = 64
+
 # Columns of a window-and-minimum keyed table's rows, key columns first.
 WINDOW_MIN_COLUMNS = ["window_start", "window_end", "min", "group_column_name", "group_column_value", "condition",
                       "count", "sum", "max", "avg", "stddev", "variance", "median"]
 
 
-def stage_topic(spark: SparkSession, tables_dir: str, table: str, path: str, files: int = 4) -> FolderTopic:
-    """A topic table as a folder topic of ``files`` files."""
+def stage_topic(spark: SparkSession, tables_dir: str, table: str, path: str) -> FolderTopic:
+    """A topic table as a folder topic, written by as many tasks as read the table."""
     name = "aggregated_results" if table == "result_messages" else "initial_data"
     topic = FolderTopic(path, name)
-    topic.append(read_table(prepare_session(spark), tables_dir, table), files=files)
+    topic.append(read_table(prepare_session(spark), tables_dir, table))
     return topic
 
 
