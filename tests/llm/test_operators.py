@@ -121,6 +121,19 @@ def test_edited_benchmark_items_are_found(spark, docs, texts):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(10_000, 1), (10_001, 1)}
 
 
+def test_edited_items_are_found_however_many_documents_copy_them(spark):
+    rng = random.Random(12)
+    item = sentence(rng, 38)
+    edited = item.split()
+    for place in (5, 12, 19, 26, 33):
+        edited[place] = "other"
+    rows = [(i, f"{sentence(rng, 30)} {' '.join(edited)} {sentence(rng, 30)}") for i in range(40)]
+    rows += [(i, f"{sentence(rng, 30)} {' '.join(item.split()[:6])} {sentence(rng, 30)}") for i in range(40, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"] for r in got} == set(range(40)) and {round(r["score"] * 38) for r in got} == {28}
+
+
 def message(number: int, data: bytes) -> bytes:
     return bytes([number << 3 | 2, len(data)]) + data
 

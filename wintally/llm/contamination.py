@@ -1,11 +1,11 @@
 """Benchmark passages in training documents.
 
 1. Every run of four words of a test item is a seed.  A scan of the documents
-   finds the seeds and cuts out the passage around them that an item may fill.
-2. Seeds are counted over all documents.  Passages need at least one seed that is
-   rare, measured against the other seeds of its item, so that phrases of
-   ordinary language lead nowhere while items copied many times are still found.
-3. Smith-Waterman alignment of words scores each passage against its item, which
+   finds the seeds and the passage around them that an item may fill.
+2. A passage scores at most the number of words that it shares with its item.
+   Those that cannot reach the threshold end here, so that phrases of ordinary
+   language cost little.  How many documents hold a passage plays no part.
+3. Smith-Waterman alignment of words scores the others against their items, which
    also finds copies with replaced, added or missing words.
 
 Items are taken in blocks of bounded size, which tasks get whole; documents are
@@ -22,22 +22,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wintally.llm.staging import Staging
-from wintally.llm.textscan import Words, shingles, text_slices, words
+from wintally.llm.textscan import Words, mix, shingles, text_slices, words
 
 SEED_WORDS = 4
 BLOCK_BYTES = 8_000_000
 ALIGN_CELLS = 2_000_000
+PASSAGE_WORDS = 2_000_000  # words of passages that are compared with their items at a time
 
 
 @dataclass
 class ItemBlock:
-    """Word hashes of some items, and their seeds in order of hash."""
+    """Word hashes of some items, their seeds in order of hash, and their distinct
+    words, hashed with the item, with the number of times each occurs."""
 
     words: list[np.ndarray]
     seed: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    known: np.ndarray
+    times: np.ndarray
 
     @classmethod
     def of(cls, texts: list[str | None]) -> ItemBlock:
@@ -55,7 +58,26 @@ class ItemBlock:
                 each.append(own.hash)
         seed, item, place = (np.concatenate(x) for x in (seed, item, place))
         order = np.argsort(seed, kind="stable")
-        return cls(each, seed[order], item[order], place[order])
+        own = [_within(x, np.full(len(x), i)) for i, x in enumerate(each)]
+        known, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]), return_counts=True)
+        return cls(each, seed[order], item[order], place[order], known, times)
+
+    def shared(self, hashes: np.ndarray, first: np.ndarray, size: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """How many words each passage, a run of ``hashes``, has in common with its
+        item; a repeated word counts as often as both have it."""
+        passage = np.repeat(np.arange(len(first)), size)
+        at = np.arange(len(passage)) - np.repeat(np.cumsum(size) - size - first, size)
+        own = _within(hashes[at], item[passage])
+        place = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
+        hit = self.known[place] == own
+        pair, n = np.unique(passage[hit] * len(self.known) + place[hit], return_counts=True)
+        n = np.minimum(n, self.times[pair % len(self.known)])
+        return np.bincount(pair // len(self.known), n, len(first))
+
+
+def _within(hashes: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Hashes of words of an item or of a passage to compare with it."""
+    return mix(hashes + mix(item.astype(np.uint64) + np.uint64(1)))
 
 
 def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
@@ -79,9 +101,9 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
     return best
 
 
-def passages(docs: DataFrame, block: ItemBlock) -> DataFrame:
-    """Passages around seeds: id, item (its place in the block), first word, word
-    hashes and the seeds in it."""
+def scored_passages(docs: DataFrame, block: ItemBlock, threshold: float) -> DataFrame:
+    """Passages that score at least ``threshold``: id, item (its place in the block),
+    score and first word."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,37 +120,48 @@ def passages(docs: DataFrame, block: ItemBlock) -> DataFrame:
                 seed = np.repeat(low[hit] - (np.cumsum(n) - n), n) + np.arange(n.sum())
                 hit = np.repeat(hit, n)
                 if len(hit):
-                    yield _cut(batch.column("id").slice(text.first, text.rows), found, row[hit], at[hit], seed)
-
-    def _cut(ids, found, row, at, seed) -> pa.RecordBatch:
-        item, start = block.item[seed], at - block.place[seed]
-        order = np.lexsort((start, item, row))
-        row, item, start, seed = row[order], item[order], start[order], seed[order]
-        size = np.array([len(x) for x in block.words])[item]
-        new = np.append(True, (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > size[1:] // 2 + 4))
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(row)) - 1
-        slack = size[first] // 4 + 2
-        low = np.maximum(start[first] - slack, np.searchsorted(found.row, row[first]))
-        high = np.minimum(start[last] + size[first] + slack, np.searchsorted(found.row, row[first], "right"))
-        own = [found.hash[a:b].tobytes() for a, b in zip(low, high, strict=True)]
-        seeds = [seed[a : b + 1] for a, b in zip(first, last, strict=True)]
-        return pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(row[first])), pa.array(item[first]), pa.array(low - np.searchsorted(found.row, row[first])),
-             pa.array(own), pa.array(seeds, pa.list_(pa.int64()))],
-            ["id", "item", "first_word", "words", "seeds"],
-        )
-
-    return docs.mapInArrow(scan, "id long, item long, first_word long, words binary, seeds array<long>")
-
-
-def rare_seeds(counts: np.ndarray, block: ItemBlock, factor: int = 5, least: int = 10) -> np.ndarray:
-    """Whether each seed is in no more documents than ``factor`` times the median
-    of its item's seeds, or ``least``."""
-    limit = np.full(len(block.words), least)
-    for i in np.unique(block.item):
-        limit[i] = max(least, factor * np.median(counts[block.item == i]))
-    return counts <= limit[block.item]
+                    row, item, low, high = _passages(found, block, row[hit], at[hit], seed)
+                    keep, score = _scores(found.hash, block, item, low, high, threshold)
+                    row, item, low = row[keep], item[keep], low[keep]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("id").take(pa.array(text.first + row)), pa.array(item), pa.array(score),
+                         pa.array(low - np.searchsorted(found.row, row))],
+                        ["id", "item", "score", "first_word"],
+                    )
+
+    return docs.select("id", "text").mapInArrow(scan, "id long, item long, score double, first_word long")
+
+
+def _passages(found: Words, block: ItemBlock, row, at, seed) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Join seeds to passages: row, item, first word and the word after the last."""
+    item, start = block.item[seed], at - block.place[seed]
+    order = np.lexsort((start, item, row))
+    row, item, start = row[order], item[order], start[order]
+    size = np.array([len(x) for x in block.words])[item]
+    new = np.append(True, (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > size[1:] // 2 + 4))
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(row)) - 1
+    slack = size[first] // 4 + 2
+    low = np.maximum(start[first] - slack, np.searchsorted(found.row, row[first]))
+    high = np.minimum(start[last] + size[first] + slack, np.searchsorted(found.row, row[first], "right"))
+    return row[first], item[first], low, high
+
+
+def _scores(hashes: np.ndarray, block: ItemBlock, item, low, high, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The passages that score at least ``threshold``, and their scores."""
+    size = np.array([len(x) for x in block.words])[item]
+    part = np.cumsum(high - low) // PASSAGE_WORDS
+    edges = np.searchsorted(part, np.arange(part[-1] + 2))
+    shared = [block.shared(hashes, low[a:b], (high - low)[a:b], item[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+    able = np.flatnonzero(np.concatenate(shared) / size >= threshold)
+    score = np.zeros(len(item))
+    order = able[np.argsort((high - low)[able], kind="stable")]
+    while len(order):
+        n = max(1, ALIGN_CELLS // (high - low)[order[-1]])
+        own, order = order[-n:], order[:-n]
+        score[own] = align([hashes[low[i] : high[i]] for i in own], [block.words[item[i]] for i in own]) / size[own]
+    keep = able[score[able] >= threshold]
+    return keep, score[keep]
 
 
 def find_contamination(
@@ -147,7 +180,6 @@ def find_contamination(
     ids, repeated documents once.
     """
     spark = docs.sparkSession
-    staging = Staging(spark, "contamination")
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.lower("text").alias("text"))
     docs = docs.where("id is not null and text is not null")
     items = items.select("item_id", F.lower("text").alias("text")).where("item_id is not null and text is not null").distinct()
@@ -157,34 +189,9 @@ def find_contamination(
     for number in range(max(blocks, 1)):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(blocks, 1))) == number).collect()
         block = ItemBlock.of([row["text"] for row in rows])
-        found = staging.keep(passages(docs, block), "passages")
-        counts = np.zeros(len(block.seed), np.int64)
-        for row in found.select("id", F.explode("seeds").alias("seed")).groupBy("seed").agg(F.countDistinct("id").alias("n")).toLocalIterator():
-            counts[row["seed"]] = row["n"]
-        part = _scored(found, block, rare_seeds(counts, block), threshold)
+        part = scored_passages(docs, block, threshold)
         names = spark.createDataFrame([(i, row["item_id"]) for i, row in enumerate(rows)], f"item long, item_id {items.schema['item_id'].dataType.simpleString()}")
         part = part.join(names, "item").select("id", "item_id", "score", "first_word")
         result = part if result is None else result.union(part)
     best = result.groupBy("id", "item_id").agg(F.max(F.struct("score", (-F.col("first_word")).alias("w"))).alias("best"))
     return best.select(F.col("id").alias(id_column), "item_id", "best.score", (-F.col("best.w")).alias("first_word"))
-
-
-def _scored(found: DataFrame, block: ItemBlock, rare: np.ndarray, threshold: float) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            item = batch.column("item").to_numpy()
-            seeds = batch.column("seeds")
-            good = np.add.reduceat(rare[seeds.flatten().to_numpy()], seeds.offsets.to_numpy()[:-1] - seeds.offsets[0].as_py()) > 0 if len(batch) else item
-            own = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("words")]
-            score = np.zeros(len(batch))
-            order = [i for i in sorted(range(len(batch)), key=lambda i: len(own[i])) if good[i]]
-            while order:
-                n = max(1, ALIGN_CELLS // max(1, len(own[order[-1]])))
-                part, order = order[-n:], order[:-n]
-                theirs = [block.words[item[i]] for i in part]
-                score[part] = align([own[i] for i in part], theirs) / [len(x) for x in theirs]
-            keep = pa.array(score >= threshold)
-            columns = [batch.column("id"), batch.column("item"), pa.array(score), batch.column("first_word")]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "item", "score", "first_word"]).filter(keep)
-
-    return found.mapInArrow(scan, "id long, item long, score double, first_word long")
