@@ -103,6 +103,18 @@ def test_repeated_text_matches_a_scan(docs, texts):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got} == want
 
 
+def test_passages_held_twice_are_cut_twice(spark):
+    rng = random.Random(6)
+    shared = sentence(rng, 40)
+    rows = [(i, sentence(rng, 60)) for i in range(40)]
+    rows[2] = (2, f"{sentence(rng, 9)} {shared} {sentence(rng, 9)}")
+    rows[38] = (38, f"{sentence(rng, 9)}#{shared}#{sentence(rng, 30)}#{shared}#{sentence(rng, 9)}#{shared}#")
+    got = {r["doc_id"]: r for r in remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[38]["n_spans"], got[38]["n_removed"]) == (3, 3 * len(shared))
+    assert got[38]["kept"].decode() == rows[38][1].replace(shared, "")
+    assert sum(r["n_removed"] for r in got.values()) == 3 * len(shared)
+
+
 def test_suffix_levels_shrink_geometrically():
     levels = SuffixLevels()
     for i in range(64):

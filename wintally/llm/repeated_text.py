@@ -228,26 +228,39 @@ def _scan_batch(index: SuffixLevels, ids, start, n, data, length) -> Iterator[pa
     again = order[later]
     yield _spans(ids[again], start[again], n[again] + length - 1)
     # The suffix array of the rest: every string, sorted, with the smallest id first.
+    # One run stands for all with the same bytes in its document.
+    alike = np.add.reduceat((~later).astype(np.int64), first)
+    turn = np.argsort(ids[order[first]], kind="stable")
+    first, alike = first[turn], alike[turn]
     rest = order[first]
     step = 20_000  # runs; a batch is taken in parts of ascending ids
-    rest = rest[np.argsort(ids[rest], kind="stable")]
     edge = 0
     while edge < len(rest):
         end = min(edge + step, len(rest))
         end = int(np.searchsorted(ids[rest], ids[rest[end - 1]], "right"))  # never splits a document
-        part, edge = rest[edge:end], end
-        run = np.repeat(part, n[part])
+        part = rest[edge:end]
+        run = np.repeat(np.arange(edge, end), n[part])
         place = np.arange(len(run)) - np.repeat(np.cumsum(n[part]) - n[part], n[part])
+        edge = end
         view = np.lib.stride_tricks.sliding_window_view(data, length, axis=1)
-        suffix = np.ascontiguousarray(view[run, place]).view(f"S{length}").ravel()
+        suffix = np.ascontiguousarray(view[rest[run], place]).view(f"S{length}").ravel()
         sort = np.argsort(suffix, kind="stable")  # runs are in order of id
-        suffix, owner = suffix[sort], ids[run[sort]]
+        suffix, owner = suffix[sort], ids[rest[run[sort]]]
         top = np.flatnonzero(np.append(True, suffix[1:] != suffix[:-1]))
         known = index.contains(suffix[top])
         count = np.diff(np.append(top, len(suffix)))
-        hit = sort[np.repeat(known, count) | (owner > np.repeat(owner[top], count))]
+        hit = np.sort(sort[np.repeat(known, count) | (owner > np.repeat(owner[top], count))])
         index.add(suffix[top[~known]])
-        yield _spans(ids[run[hit]], start[run[hit]] + place[hit], np.full(len(hit), length))
+        if not len(hit):
+            continue
+        # Strings of a run that overlap or touch are one span, which every run alike has.
+        new = np.append(True, (run[hit][1:] != run[hit][:-1]) | (np.diff(place[hit]) > length))
+        low, high = hit[new], hit[np.append(new[1:], True)]
+        times = alike[run[low]]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        low, high = np.repeat(low, times), np.repeat(high, times)
+        copy = order[first[run[low]] + nth]
+        yield _spans(ids[copy], start[copy] + place[low], place[high] - place[low] + length)
 
 
 def _spans(ids: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
