@@ -269,6 +269,15 @@ def test_models_on_odd_and_mixed_texts(spark, docs):
     assert scores.between(0, 1).all() and len(scores) == docs.count()
 
 
+def test_only_letters_give_a_text_a_language(spark):
+    model = fit_languages(spark.createDataFrame([(1, "the cat", "en"), (2, "кот", "ru")], "doc_id long, text string, lang string"))
+    signs = ["— 12", "“5” • 7 €", "× ÷ 3", "、。", "😀 1", "٣"]
+    letters = ["ＡＢＣ", "ﻣﺮﺣﺒﺎ", "𠀀𠀁", "é", "ª", "ɐ", "ܐ", "— a", "語", "한"]
+    rows = list(enumerate(signs + letters))
+    got = {r["doc_id"]: r["language"] for r in label_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert [text for i, text in rows if got[i] == "und"] == signs
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     items = spark.createDataFrame([], "item_id long, text string")

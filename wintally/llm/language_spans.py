@@ -8,8 +8,11 @@ spans of words get one language.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +25,42 @@ from wintally.llm.textscan import LOWER, TextSlice, text_slices, words
 UNDETERMINED = "und"
 BINS = 1 << 16
 SWITCH = 12.0
-# First UTF-8 bytes of the characters of each script; letters of ASCII are Latin.
-SCRIPTS = {
-    "latin": range(0xC3, 0xCA),
-    "greek": range(0xCE, 0xD0),
-    "cyrillic": range(0xD0, 0xD4),
-    "armenian": range(0xD4, 0xD6),
-    "hebrew": range(0xD6, 0xD8),
-    "arabic": range(0xD8, 0xDC),
-    "indic": range(0xE0, 0xE1),
-    "other": range(0xE1, 0xE3),
-    "kana": range(0xE3, 0xE4),
-    "han": range(0xE4, 0xEA),
-    "hangul": range(0xEA, 0xEE),
-}
-_SCRIPT = np.zeros(256, np.int64)  # 0: not a letter
-_SCRIPT[[*range(65, 91), *range(97, 123)]] = 1
-for _number, _bytes in enumerate(SCRIPTS.values(), 1):
-    _SCRIPT[list(_bytes)] = _number
+SCRIPTS = ("latin", "greek", "cyrillic", "armenian", "hebrew", "arabic", "indic", "other", "kana", "han", "hangul")
+# The first code point of each range of scripts; a range ends where the next begins.
+RANGES = [
+    (0, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "armenian"), (0x590, "hebrew"), (0x600, "arabic"),
+    (0x700, "other"), (0x750, "arabic"), (0x780, "other"), (0x860, "arabic"), (0x900, "indic"), (0x1000, "other"),
+    (0x1100, "hangul"), (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3005, "han"),
+    (0x3031, "kana"), (0x3105, "other"), (0x3131, "hangul"), (0x31A0, "other"), (0x31F0, "kana"), (0x3400, "han"),
+    (0xA000, "other"), (0xA960, "hangul"), (0xA980, "other"), (0xAC00, "hangul"), (0xF900, "han"), (0xFB00, "latin"),
+    (0xFB13, "armenian"), (0xFB1D, "hebrew"), (0xFB50, "arabic"), (0xFF21, "latin"), (0xFF66, "kana"),
+    (0xFFA0, "hangul"), (0x10000, "other"), (0x20000, "han"), (0x40000, "other"),
+]
+
+
+@cache
+def _scripts() -> np.ndarray:
+    """The script of each code point, from 1; 0 for all that Unicode does not class
+    as letters."""
+    starts = [start for start, _ in RANGES]
+    numbers = np.array([SCRIPTS.index(name) + 1 for _, name in RANGES], np.int8)
+    table = np.repeat(numbers, np.diff([*starts, sys.maxunicode + 1]))
+    table[[unicodedata.category(chr(i))[0] != "L" for i in range(len(table))]] = 0
+    return table
+
+
+def _letters(data: np.ndarray) -> np.ndarray:
+    """The script at the first byte of each letter of UTF-8 text, 0 at other bytes."""
+    table = _scripts()
+    kind = np.where(data < 128, table[data], 0)
+    for size, least, end in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0), (4, 0xF0, 0xF8)):
+        at = np.flatnonzero((data >= least) & (data < end))
+        at = at[at <= len(data) - size]
+        point = data[at].astype(np.int64) - least
+        for i in range(1, size):
+            point = point << 6 | data[at + i] & 63
+        kind[at] = table[np.minimum(point, sys.maxunicode)]
+    return kind
 
 
 @dataclass
@@ -57,7 +78,7 @@ class LetterWords:
 
 def letter_words(text: TextSlice) -> LetterWords:
     found = words(text)
-    kind = _SCRIPT[text.data]
+    kind = _letters(text.data)
     if not len(found.row):
         none = np.zeros(0, np.int64)
         return LetterWords(*[none] * 6)
