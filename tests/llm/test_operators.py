@@ -236,6 +236,22 @@ def test_search_finds_nearest_vectors(spark):
     assert right >= 0.9 * 120
 
 
+def edge_recall(graph, x, n):
+    """Share of each vector's n nearest others that its list in the graph has."""
+    apart = ((x[:, None] - x) ** 2).sum(2)
+    np.fill_diagonal(apart, np.inf)
+    near = np.argsort(apart, axis=1)[:, :n]
+    known = {(r["node"], r["other"]) for r in graph.edges.collect()}
+    return np.mean([(i, j) in known for i, row in enumerate(near.tolist()) for j in row])
+
+
+def test_one_large_vector_leaves_the_graph_as_it_is(spark):
+    x = np.random.default_rng(3).normal(size=(900, 12))
+    x[5, 3] = 1e9
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert edge_recall(build_graph(vectors), x, 10) > 0.95
+
+
 def test_marginals_match_all_labelings():
     good, stay = np.array([0.3, -1.0, 2.0]), np.array([0.7, 0.2])
     total, each = 0.0, np.zeros(3)

@@ -62,18 +62,28 @@ def _pack(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(scan, "id long, vector binary")
 
 
-def _shorten(nodes: DataFrame, largest: float) -> DataFrame:
-    """Vectors as 16-bit floats, relative to the largest number: enough to tell who
-    may be a neighbour, and a quarter of the bytes in the joins that build the graph."""
+def _shorten(nodes: DataFrame) -> DataFrame:
+    """Vectors as 16-bit floats: enough to tell who may be a neighbour, and a quarter
+    of the bytes in the joins that build the graph.  Each is divided by a power of two
+    that suits its own largest number; the exponent follows as one more number."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            each = [(np.frombuffer(x.as_buffer()) / largest).astype(np.float16).tobytes() for x in batch.column("vector")]
+            each = []
+            for x in batch.column("vector"):
+                own = np.frombuffer(x.as_buffer())
+                power = np.frexp(np.abs(own).max())[1]
+                each.append(np.append(np.ldexp(own, -power), power).astype(np.float16).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(each, pa.binary())], ["node", "vector"])
 
     return nodes.select("node", "vector").mapInArrow(scan, "node long, vector binary")
 
 
+def _lengthen(column: pa.Array) -> np.ndarray:
+    short = _matrix(column, np.float16).astype(np.float64)
+    return np.ldexp(short[:, :-1], short[:, -1:].astype(np.int64))
+
+
 def _first(rows: DataFrame, key: str, order: list, n: int) -> DataFrame:
     """The first n rows of each key; most of the rest goes before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
@@ -90,7 +100,7 @@ def _closest_pairs(groups: DataFrame, n: int) -> DataFrame:
             flat, ends = members.flatten(), members.offsets.to_numpy() - members.offsets[0].as_py()
             if not len(flat):
                 continue
-            node, limit, vector = flat.field("node").to_numpy(), flat.field("limit").to_numpy(), _matrix(flat.field("vector"), np.float16).astype(np.float32)
+            node, limit, vector = flat.field("node").to_numpy(), flat.field("limit").to_numpy(), _lengthen(flat.field("vector"))
             found = []
             for a, b in zip(ends, ends[1:], strict=False):
                 if b - a < 2:
@@ -123,7 +133,6 @@ def build_graph(
     packed = _pack(source.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")))
     packed = staging.keep(packed, "vectors")
     nodes = staging.keep(packed.groupBy("vector").agg(F.min("id").alias("node")).select("node", "vector"), "nodes")
-    largest = source.agg(F.max(F.array_max(F.transform(vector_column, lambda x: F.abs(x))))).first()[0]
     same = _first(packed.distinct(), "vector", ["id"], copies).join(nodes, "vector").select("node", "id")
     same = staging.keep(same, "copies")
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(PIVOTS).collect()
@@ -135,12 +144,12 @@ def build_graph(
         return NeighbourGraph(nodes, same, edges, pivots, pivot_nodes, staging)
 
     member = F.struct("node", "limit", "vector")
-    short = staging.keep(_shorten(nodes, float(largest)), "short-vectors")
+    short = staging.keep(_shorten(nodes), "short-vectors")
     blocks = _nearest_pivots(nodes, pivots, 3).select("node", "pivot").join(short, "node").withColumn("limit", F.lit(float("inf")))
     parts = F.broadcast(blocks.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("parts")))
     blocks = blocks.join(parts, "pivot").withColumn("part", F.pmod(F.xxhash64("node", "pivot"), "parts"))
     start = _closest_pairs(blocks.groupBy("pivot", "part").agg(F.collect_list(member).alias("members")), neighbours)
-    edges = staging.keep(_first(start.distinct(), "node", ["distance", "other"], neighbours).withColumn("fresh", F.lit(True)), "edges")
+    edges = staging.keep(_first(start.groupBy("node", "other").agg(F.min("distance").alias("distance")), "node", ["distance", "other"], neighbours).withColumn("fresh", F.lit(True)), "edges")
     for turn in range(rounds):
         limits = edges.groupBy("node").agg(
             F.when(F.count("*") >= neighbours, F.max("distance")).otherwise(float("inf")).alias("limit")
