@@ -252,6 +252,14 @@ def test_one_large_vector_leaves_the_graph_as_it_is(spark):
     assert edge_recall(build_graph(vectors), x, 10) > 0.95
 
 
+def test_pivots_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr("wintally.llm.neighbour_graph.PIVOTS", 1)
+    monkeypatch.setattr("wintally.llm.neighbour_graph.BLOCK", 4)
+    x = np.random.default_rng(4).normal(size=(600, 6))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert edge_recall(build_graph(vectors), x, 8) > 0.9
+
+
 def test_marginals_match_all_labelings():
     good, stay = np.array([0.3, -1.0, 2.0]), np.array([0.7, 0.2])
     total, each = 0.0, np.zeros(3)

@@ -13,8 +13,10 @@ not followed yet, and ends when there are none.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,9 @@ from pyspark.sql import functions as F
 
 from wintally.llm.staging import Staging
 
-PIVOTS = 256  # sampled vectors that place blocks and start searches
+PIVOTS = 256  # least number of sampled vectors that place blocks and start searches
 BLOCK = 400  # vectors that are compared with each other at the start
+PIVOT_CELLS = 4_000_000  # distances to pivots that a task holds at a time
 
 
 @dataclass
@@ -119,12 +122,12 @@ def _closest_pairs(groups: DataFrame, n: int) -> DataFrame:
 
 
 def build_graph(
-    vectors: DataFrame, neighbours: int = 20, rounds: int = 5, least_change: float = 0.02,
+    vectors: DataFrame, neighbours: int = 20, least_change: float = 0.02,
     id_column: str = "vec_id", vector_column: str = "embedding", copies: int = 11,
 ) -> NeighbourGraph:
     """Build the graph over all usable vectors.
 
-    ``neighbours`` is the length of each node's list.  The rounds end early when
+    ``neighbours`` is the length of each node's list.  The rounds end when
     fewer than ``least_change`` of all list entries are new.  ``copies`` is how many
     ids of equal vectors a search can return.
     """
@@ -135,22 +138,22 @@ def build_graph(
     nodes = staging.keep(packed.groupBy("vector").agg(F.min("id").alias("node")).select("node", "vector"), "nodes")
     same = _first(packed.distinct(), "vector", ["id"], copies).join(nodes, "vector").select("node", "id")
     same = staging.keep(same, "copies")
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(PIVOTS).collect()
+    total = nodes.count()
+    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(max(PIVOTS, 4 * math.isqrt(total))).collect()
     pivots = np.array([np.frombuffer(row["vector"]) for row in sample])
     pivot_nodes = np.array([row["node"] for row in sample], np.int64)
-    total = nodes.count()
     if total < 2:
         edges = staging.spark.createDataFrame([], "node long, other long, distance double")
         return NeighbourGraph(nodes, same, edges, pivots, pivot_nodes, staging)
 
     member = F.struct("node", "limit", "vector")
     short = staging.keep(_shorten(nodes), "short-vectors")
-    blocks = _nearest_pivots(nodes, pivots, 3).select("node", "pivot").join(short, "node").withColumn("limit", F.lit(float("inf")))
+    blocks = _nearest_pivots(nodes, pivots, pivot_nodes, 3).select("node", "pivot").join(short, "node").withColumn("limit", F.lit(float("inf")))
     parts = F.broadcast(blocks.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("parts")))
     blocks = blocks.join(parts, "pivot").withColumn("part", F.pmod(F.xxhash64("node", "pivot"), "parts"))
     start = _closest_pairs(blocks.groupBy("pivot", "part").agg(F.collect_list(member).alias("members")), neighbours)
     edges = staging.keep(_first(start.groupBy("node", "other").agg(F.min("distance").alias("distance")), "node", ["distance", "other"], neighbours).withColumn("fresh", F.lit(True)), "edges")
-    for turn in range(rounds):
+    for turn in count():
         limits = edges.groupBy("node").agg(
             F.when(F.count("*") >= neighbours, F.max("distance")).otherwise(float("inf")).alias("limit")
         )
@@ -168,16 +171,18 @@ def build_graph(
     return NeighbourGraph(nodes, same, edges.drop("fresh"), pivots, pivot_nodes, staging)
 
 
-def _nearest_pivots(rows: DataFrame, pivots: np.ndarray, n: int) -> DataFrame:
-    """Each row with a ``vector`` once for each of its n nearest pivots."""
+def _nearest_pivots(rows: DataFrame, pivots: np.ndarray, names: np.ndarray, n: int) -> DataFrame:
+    """Each row with a ``vector`` once for each of its n nearest pivots, with the
+    pivot's name."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                k = min(n, len(pivots))
+        k, step = min(n, len(pivots)), max(1, PIVOT_CELLS // max(1, len(pivots)))
+        for whole in batches:
+            for first in range(0, len(whole), step):
+                batch = whole.slice(first, step)
                 near = np.argpartition(_distances(_matrix(batch.column("vector")), pivots), k - 1, axis=1)[:, :k]
                 part = batch.take(pa.array(np.repeat(np.arange(len(batch)), k)))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(near.ravel())], [*part.schema.names, "pivot"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names[near.ravel()])], [*part.schema.names, "pivot"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
     return rows.mapInArrow(scan, f"{fields}, pivot long")
@@ -211,8 +216,9 @@ def search_graph(
     source = queries.where(usable(vector_column)).where(F.col(id_column).isNotNull())
     asked = _pack(source.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")))
     asked = staging.keep(asked.dropDuplicates(["id"]).withColumnRenamed("id", "query"), "queries")
-    names = F.array(*[F.lit(int(x)) for x in graph.pivot_nodes]) if len(pivots) else F.array().cast("array<long>")
-    starts = _nearest_pivots(asked, pivots, 4).select("query", F.element_at(names, (F.col("pivot") + 1).cast("int")).alias("node"))
+    starts = asked.limit(0).select("query", F.col("query").alias("node"))
+    if len(pivots):
+        starts = _nearest_pivots(asked, pivots, graph.pivot_nodes, 4).select("query", F.col("pivot").alias("node"))
     own = asked.join(graph.nodes, "vector").select("query", "node")
     both = graph.edges.select("node", "other").union(
         _first(graph.edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance"), "node", ["distance", "other"], 48).select("node", "other")
