@@ -119,7 +119,7 @@ def list_ranks(arcs: DataFrame, staging: Staging, at_once: int = RANK_AT_ONCE) -
     removed, turn = [], 0
     while arcs.count() > at_once:
         turn += 1
-        goes = F.coalesce(coin("arc", turn) & ~coin("before", turn), F.lit(False))
+        goes = F.col("before").isNotNull() & coin("arc", turn) & ~coin("before", turn)
         marked = staging.keep(arcs.withColumn("goes", goes), "coins")
         gone = marked.where("goes").drop("goes")
         removed.append(gone)
