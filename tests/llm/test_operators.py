@@ -5,6 +5,7 @@ Texts are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -214,11 +215,28 @@ def test_archives_keep_every_page(spark):
     pages = [(1, "http://a/ b", "<p>"), (2, None, "same"), (3, "u", "same"), (4, "u", None), (5, "u", ""), (6, "u", big)]
     folder = f"{new_run_dir(spark, 'archives')}/warc"
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), folder)
+    tasks = read_archives(spark, folder, range_bytes=100).select("file", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.groupBy("file").count().agg(F.max("count")).first()[0] > 1  # tasks share an archive
     got = {int(r["record_id"].split(":")[-1]): r for r in read_archives(spark, folder, range_bytes=100).where("file is not null").collect()}
     assert len(got) == 6 and got[3]["refers_to"] == "urn:page:2" and got[5]["record_type"] == "revisit"
     assert got[6]["payload"] == big.encode() and got[3]["payload_bytes"] == 4 and got[1]["target_uri"] == "http://a/%20b"
 
 
+def test_archived_pages_match_plain_python(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    pages = {r["page_id"]: (r["html"] or "").encode() for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
+    first = {}
+    for page_id in sorted(pages):
+        first.setdefault(pages[page_id], page_id)
+    want = set()
+    for page_id, payload in pages.items():
+        original = first[payload]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        again = original != page_id
+        want.add((page_id, len(payload), digest, "revisit" if again else "response", original if again else None))
+    assert set(map(tuple, queries.archived_pages(spark, folder).collect())) == want
+
+
 def test_search_finds_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(600, 12))
@@ -293,6 +311,15 @@ def test_models_on_odd_and_mixed_texts(spark, docs):
     assert scores.between(0, 1).all() and len(scores) == docs.count()
 
 
+def test_many_languages(spark):
+    rng = random.Random(200)
+    words = {f"l{i:03d}": [sentence(rng, 1) + chr(0x3B1 + i % 20) + sentence(rng, 1) for _ in range(6)] for i in range(200)}
+    rows = [(i, " ".join(own * 5), name) for i, (name, own) in enumerate(words.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = label_languages(docs, fit_languages(docs))
+    assert found.where("language = lang").count() == 200
+
+
 def test_only_letters_give_a_text_a_language(spark):
     model = fit_languages(spark.createDataFrame([(1, "the cat", "en"), (2, "кот", "ru")], "doc_id long, text string, lang string"))
     signs = ["— 12", "“5” • 7 €", "× ÷ 3", "、。", "😀 1", "٣"]

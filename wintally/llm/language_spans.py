@@ -43,7 +43,7 @@ def _scripts() -> np.ndarray:
     """The script of each code point, from 1; 0 for all that Unicode does not class
     as letters."""
     starts = [start for start, _ in RANGES]
-    numbers = np.array([SCRIPTS.index(name) + 1 for _, name in RANGES], np.int8)
+    numbers = np.array([SCRIPTS.index(name) + 1 for _, name in RANGES], np.int16)
     table = np.repeat(numbers, np.diff([*starts, sys.maxunicode + 1]))
     table[[unicodedata.category(chr(i))[0] != "L" for i in range(len(table))]] = 0
     return table
@@ -115,10 +115,10 @@ class LanguageModel:
         order = np.argsort(-n, kind="stable")
         first, n = first[order], n[order]
         active = np.searchsorted(-n, -np.arange(n.max()), "left")
-        came = np.zeros((len(each), len(self.languages)), np.int8)
+        came = np.zeros((len(each), len(self.languages)), np.int16)
         best = each[first]
         ends = np.zeros(len(first), np.int64)
-        own = np.arange(len(self.languages), dtype=np.int8)
+        own = np.arange(len(self.languages), dtype=np.int16)
         for t in range(1, len(active) + 1):
             k = active[t] if t < len(active) else 0
             ends[k : len(best)] = best[k:].argmax(1)

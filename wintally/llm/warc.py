@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16_000_000
 READ_BYTES = 1 << 20
+MOST_TASKS = 50_000  # beyond, a task reads several ranges
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = (
     "file string, position long, record_type string, record_id string, target_uri string, "
@@ -179,7 +180,9 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
-    ranges = files.select("path", starts.alias("start")).repartition("path", "start")
+    ranges = files.select("path", starts.alias("start"))
+    # With a given number Spark doesn't merge these small rows, each of which stands for much work.
+    ranges = ranges.repartition(min(max(1, ranges.count()), MOST_TASKS))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
