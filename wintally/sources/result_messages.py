@@ -24,15 +24,15 @@ from ..functions.json_results import parse_document
 from ..functions.text import utf8_text
 from ..schemas import STORED_COLUMNS
 
-# Inside an array, text that follows the object or a second object is an error.
-_ARRAY = """try_parse_json(concat('{"a":[', value_text, ']}'))"""
+# The text is parsed as the first of two elements.  The second is a hash of the text, which
+# the text can't hold itself: it comes out in its place only if the text is one JSON value.
+PARSED = "try_parse_json(concat('[', value_text, ',', xxhash64(value_text), ']'))"
 ONE_OBJECT = (
-    f"coalesce(startswith(schema_of_variant(try_variant_get({_ARRAY}, '$.a[0]', 'variant')), 'OBJECT') "
-    f"and try_variant_get({_ARRAY}, '$.a[1]', 'variant') is null, false)"
+    "coalesce(try_variant_get(_json, '$[1]', 'long') = xxhash64(value_text) "
+    "and startswith(schema_of_variant(try_variant_get(_json, '$[0]', 'variant')), 'OBJECT'), false)"
 )
 PLAIN_GROUP = (
-    f"schema_of_variant(try_variant_get({_ARRAY}, '$.a[0].group_value', 'variant')) "
-    "rlike '^(STRING|BIGINT|DOUBLE|FLOAT|DECIMAL)'"
+    "schema_of_variant(try_variant_get(_json, '$[0].group_value', 'variant')) rlike '^(STRING|BIGINT|DOUBLE|FLOAT|DECIMAL)'"
 )
 MESSAGE_COLUMNS = ["partition", "offset", "timestamp"]
 
@@ -40,7 +40,7 @@ MESSAGE_COLUMNS = ["partition", "offset", "timestamp"]
 def classify_result_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flat result columns of every message, its text and ``reason`` (null when accepted)."""
     keep = keep or MESSAGE_COLUMNS
-    texts = messages.select(*keep, utf8_text(F.col("value")).alias("value_text"))
+    texts = messages.select(*keep, utf8_text(F.col("value")).alias("value_text")).withColumn("_json", F.expr(PARSED))
     docs = texts.select(
         *keep,
         "value_text",
