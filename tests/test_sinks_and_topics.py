@@ -45,3 +45,20 @@ def test_folder_topic_offsets_grow_with_each_publish(spark):
 def test_console_prints_every_row(spark, capsys):
     ConsoleSink()(spark.range(100), 1)
     assert {str(i) for i in range(100)} <= set(capsys.readouterr().out.split("\n"))
+
+
+def test_publish_does_not_read_the_topic(spark):
+    topic = FolderTopic(new_run_dir(spark, "topic"), "aggregated_results")
+    rows = spark.range(5).select(F.col("id").cast("string").alias("value"))
+    topic.publish(rows)
+    noted = topic._noted_offset(spark)
+    assert noted == topic.read(spark).agg(F.max("offset")).first()[0] + 1
+    topic.append(topic.read(spark).limit(1).withColumn("offset", F.lit(1 << 50)))
+    topic.publish(rows.limit(0))
+    assert topic._noted_offset(spark) == (1 << 50) + 1
+    # A write that fails leaves the offset open, and the next publish looks it up.
+    with pytest.raises(Exception):
+        topic.publish(rows.withColumn("value", F.raise_error(F.lit("stop")).cast("string")))
+    assert topic._noted_offset(spark) == -1
+    topic.publish(rows)
+    assert topic.read(spark).where(F.col("offset") > 1 << 50).count() == 5

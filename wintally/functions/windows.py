@@ -20,3 +20,9 @@ def time_window(ts: Column, window_s: int, slide_s: int) -> Column:
     if slide_s == window_s:
         return F.window(ts, f"{window_s} seconds")
     return F.window(ts, f"{window_s} seconds", f"{slide_s} seconds")
+
+
+def last_window_end(ts: Column, window_s: int, slide_s: int) -> Column:
+    """End of the last window that a time falls in."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(slide_s * MICROS)) + F.lit(window_s * MICROS))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.windows import time_window
+from ..session import new_run_dir
 from .partials import finished_statistics, merge_statistics, partial_statistics
 
 KEY = ["filter_column", "window", "group_value"]
@@ -42,6 +43,10 @@ def threshold_sweep(
         F.col(measure).alias("_measure"), F.explode(places).alias("filter_column", "place"),
     )
     intervals = cut.where("place is not null").groupBy(*KEY, "place").agg(*partial_statistics("_measure"))
+    # Three merges read the intervals; written once, they need one scan of the rows.
+    path = new_run_dir(rows.sparkSession, "sweep")
+    intervals.write.parquet(path)
+    intervals = rows.sparkSession.read.schema(intervals.schema).parquet(path)
 
     def running(comparison: str, order) -> DataFrame:
         """Merges from one end up to each interval, for all thresholds up to the next interval."""

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_run_dir, prepare_session, read_table
+from ..sources.result_table import ResultTable
 from ..sources.topics import FolderTopic
 from ..spec import flagship_spec
+from ..streaming.health import HealthLog, start_monitored_stream
 from ..streaming.late_trips import LateTripStore, corrected_statistics, start_late_safe_stream
-from ..streaming.stats_stream import run_to_end
-from .plans_common import BOUNDED
+from ..streaming.replay import deliver_chunks, stage_chunks, topic_publisher
+from ..streaming.sinks import TableSink
+from ..streaming.state_audit import audit_state, state_counts
+from ..streaming.stats_stream import run_to_end, start_stats_stream, stats_checkpoint
+from .plans_common import BOUNDED, halves
 
 # The topic is staged in so many files, and read a few at a time, so that the watermark moves.
 FILES, FILES_PER_BATCH = 16, 4
@@ -31,3 +37,40 @@ def window_stats_late_correction(spark: SparkSession, tables_dir: str, delay: st
     messages = topic.read_stream(spark, "earliest", FILES_PER_BATCH)
     run_to_end(start_late_safe_stream(spark, messages, store, f"{run}/checkpoints", BOUNDED))
     return corrected_statistics(spark, store)
+
+
+def stream_health_per_batch(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
+    """Read, malformed, late and lost messages of each micro-batch of ``batch_size``
+    offsets, counted by the flagship stream itself."""
+    run = new_run_dir(spark, "health")
+    messages = read_table(prepare_session(spark), tables_dir, "trip_messages")
+    batches = stage_chunks(messages, F.floor(F.col("offset") / batch_size), f"{run}/staged")
+    topic, log = FolderTopic(f"{run}/topic", "initial_data"), HealthLog(f"{run}/health")
+    if not len(batches):
+        return spark.createDataFrame([], "batch_id long, messages long, malformed long, late long, lost long")
+    publish = topic_publisher(topic)
+    deliver_chunks(spark, f"{run}/staged", batches[:1], publish)
+    query = start_monitored_stream(spark, topic.read_stream(spark), flagship_spec(), log, f"{run}/checkpoints", {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        deliver_chunks(spark, f"{run}/staged", batches[1:], publish, after_each=lambda _: query.processAllAvailable())
+    finally:
+        query.stop()
+    return log.counts(spark).select(F.floor(F.col("first_offset") / batch_size).alias("batch_id"), "messages", "malformed", "late", "lost")
+
+
+def checkpoint_state_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored results that a stream no longer stands behind after its checkpoint was
+    given up halfway through the topic."""
+    prepare_session(spark)
+    run, spec = new_run_dir(spark, "state-audit"), flagship_spec()
+    table = ResultTable(f"{run}/table").create_if_absent(spark)
+    for i, part in enumerate(halves(read_table(spark, tables_dir, "trip_messages"))):
+        topic = FolderTopic(f"{run}/topic-{i}", "initial_data")
+        topic.append(part)
+        # The second run starts from a checkpoint of its own, without the first one's state.
+        messages = topic.read_stream(spark, "earliest", FILES_PER_BATCH)
+        run_to_end(start_stats_stream(spark, messages, spec, f"{run}/checkpoints-{i}", [TableSink(table)], BOUNDED))
+    state = state_counts(spark, f"{stats_checkpoint(spark, f'{run}/checkpoints-1', spec)}/state")
+    group = F.col("group_column_value").cast(state.schema["group_value"].dataType)
+    return audit_state(state, table.read(spark).withColumn("group_value", group))

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..schemas import TOPIC_SCHEMA
 
+UNKNOWN = -1  # noted where the next offset has to be looked up in the files
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
 
@@ -92,15 +93,62 @@ class FolderTopic:
         out = messages.select(*TOPIC_COLUMNS)
         if files:
             out = out.repartitionByRange(files, "partition", "offset")
-        out.write.mode("append").parquet(self.path)
+        self._write(out)
+
+    def append_in_order(self, messages: DataFrame) -> None:
+        """Append messages that carry every topic column, in one parallel write whose
+        files each hold a range of (partition, offset), in order."""
+        out = messages.select(*TOPIC_COLUMNS)
+        self._write(out.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset"))
+
+    def _write(self, rows: DataFrame) -> None:
+        """Append rows, and note the offset after the largest one beside the folder.
+
+        The note is void while a write is under way, so one that fails halfway makes the
+        next publish look into the files again.
+        """
+        spark, seen = rows.sparkSession, Observation()
+        before = self._noted_offset(spark)
+        self._note_offset(spark, UNKNOWN)
+        rows.observe(seen, F.max("offset").alias("last")).write.mode("append").parquet(self.path)
+        if before != UNKNOWN:
+            last = seen.get["last"]
+            self._note_offset(spark, before if last is None else max(before, last + 1))
+
+    def _note(self, spark: SparkSession):
+        folder, _, name = self.path.rstrip("/").rpartition("/")
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_{name}_next_offset")
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _noted_offset(self, spark: SparkSession) -> int:
+        """The next offset as noted; 0 for a topic without messages."""
+        files, note = self._note(spark)
+        if not files.exists(note):
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+            return UNKNOWN if files.exists(folder) else 0
+        data = files.open(note)
+        try:
+            return data.readLong()
+        finally:
+            data.close()
+
+    def _note_offset(self, spark: SparkSession, offset: int) -> None:
+        files, note = self._note(spark)
+        data = files.create(note, True)
+        data.writeLong(offset)
+        data.close()
 
     def _next_offset(self, spark: SparkSession) -> int:
         """The offset after the largest one in the folder."""
-        try:
-            last = spark.read.schema(TOPIC_SCHEMA).parquet(self.path).agg(F.max("offset")).first()[0]
-        except AnalysisException:  # nothing published yet
-            last = None
-        return 0 if last is None else last + 1
+        noted = self._noted_offset(spark)
+        if noted == UNKNOWN:
+            try:
+                last = spark.read.schema(TOPIC_SCHEMA).parquet(self.path).agg(F.max("offset")).first()[0]
+            except AnalysisException:  # nothing published yet
+                last = None
+            noted = 0 if last is None else last + 1
+            self._note_offset(spark, noted)
+        return noted
 
     def publish(self, messages: DataFrame) -> None:
         """Append ``key``/``value`` messages, as a broker would receive them.
@@ -122,4 +170,4 @@ class FolderTopic:
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        out.write.mode("append").parquet(self.path)
+        self._write(out)
