@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 GROUP = ["window_start", "window_end", "group_value"]
 
@@ -16,10 +17,14 @@ GROUP = ["window_start", "window_end", "group_value"]
 def state_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Window, group and count of every group in the state of a statistics stream."""
     state = spark.read.format("statestore").load(checkpoint)
-    window, group = state.schema["key"].dataType.names
+    # Names in the state may repeat.  Its order is that of the query: window and group, and the row count first.
+    by_place = lambda column: F.col(column).cast(
+        T.StructType([T.StructField(f"f{i}", f.dataType) for i, f in enumerate(state.schema[column].dataType.fields)])
+    )
+    state = state.select(by_place("key").alias("key"), by_place("value").alias("value"))
     return state.select(
-        F.col(f"key.{window}.start").alias("window_start"), F.col(f"key.{window}.end").alias("window_end"),
-        F.col("key").getField(group).alias("group_value"), F.col("value.count").alias("state_count"),
+        F.col("key.f0.start").alias("window_start"), F.col("key.f0.end").alias("window_end"),
+        F.col("key.f1").alias("group_value"), F.col("value.f0").alias("state_count"),
     )
 
 
