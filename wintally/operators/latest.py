@@ -12,12 +12,17 @@ partial row per map task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import MESSAGE_ORDER
+from ..schemas import MESSAGE_ORDER, STORED_COLUMNS
 from .ordered_scan import previous_row
 
+STATISTICS = STORED_COLUMNS[STORED_COLUMNS.index("count") :]
+
 
 def latest_per_key(rows: DataFrame, key: list[str], order: list[str] | None = None,
                    columns: list[str] | None = None) -> DataFrame:
@@ -51,3 +56,17 @@ def revision_history(rows: DataFrame, key: list[str], block_seconds: int = 60) -
         F.max_by("count", order).alias("last_count"),
         F.count_if(F.col("count") < F.col("prev_count")).alias("drops"),
     )
+
+
+def result_changes(rows: DataFrame, key: list[str], block_seconds: int = 60) -> DataFrame:
+    """The versions that change what is stored under their key, in message order.
+
+    Adds ``change`` ('insert' for the first version of a key, 'update' where a statistic
+    differs from the version just before) and ``previous_count``.
+    """
+    block = F.floor(F.unix_micros("timestamp") / (block_seconds * 1_000_000))
+    known = rows.withColumn("known", F.lit(True))
+    paired = previous_row(known, key, MESSAGE_ORDER, ["known", *STATISTICS], block, prefix="previous_")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"previous_{c}")) for c in STATISTICS])
+    change = F.when(F.col("previous_known").isNull(), "insert").when(~same, "update")
+    return paired.withColumn("change", change).where("change is not null").select(*rows.columns, "change", "previous_count")

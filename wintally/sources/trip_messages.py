@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.csv_fields import field_text, split_fields, typed_fields
 from ..functions.text import is_utf8, strip_line_ending, utf8_text
@@ -108,3 +109,22 @@ def all_trips(messages: DataFrame) -> DataFrame:
     broken line simply has nulls where its fields did not parse.
     """
     return decode_trip_messages(messages).drop("malformed")
+
+
+def repaired_trips(quarantined: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed trips of quarantined messages whose only fault are integers written with
+    spaces around them or a fraction of zeros, such as ``' 2'`` or ``'1.0'``."""
+    keep = keep or ["partition", "offset"]
+    lines = quarantined.where("reason = 'bad_field'").select(*keep, strip_line_ending(utf8_text(F.col("value"))).alias("_line"))
+    fields = lines.select(*keep, split_fields(F.col("_line")).alias("_fields"))
+
+    def text(i: int, field: T.StructField) -> Column:
+        found = field_text(F.col("_fields"), i)
+        if not isinstance(field.dataType, T.IntegerType):
+            return found
+        whole = F.regexp_extract(found, r"^ *([+-]?[0-9]+)(?:\.0+)? *\z", 1)
+        return F.when(whole != "", whole).otherwise(found)
+
+    texts = fields.select(*keep, *[text(i, f).alias(f"_t{i}") for i, f in enumerate(TRIP_SCHEMA.fields)])
+    typed, bad = typed_fields([F.col(f"_t{i}") for i in range(len(TRIP_SCHEMA.fields))], TRIP_SCHEMA)
+    return texts.select(*keep, F.inline(F.array(F.struct(*typed, bad.alias("_bad"))))).where("not _bad").drop("_bad")
