@@ -23,7 +23,7 @@ from wintally.llm.language_spans import fit_languages, label_languages
 from wintally.llm.line_quality import fit_quality, forward_backward, score_quality
 from wintally.llm.near_duplicates import near_duplicates
 from wintally.llm.neighbour_graph import build_graph, search_graph
-from wintally.llm.packing import best_fit, pack_tokens
+from wintally.llm.packing import best_fit, pack_tokens, read_packed, write_packed
 from wintally.llm.piece_codec import PieceTransducer, decode_pieces, encode_pieces
 from wintally.llm.piece_model import PieceModel, model_bytes
 from wintally.llm.repeated_text import SuffixLevels, remove_repeated_text
@@ -179,6 +179,17 @@ def test_piece_ids_and_counts_are_those_of_the_library(spark, docs, texts):
         assert np.frombuffer(codec.encode(text), np.int32).tolist() == ids and counter.count(text) == len(ids)
 
 
+def test_packed_files_hold_the_sequences(spark, docs):
+    packed = pack_tokens(docs, length=128).cache()
+    folder = new_run_dir(spark, "packed-test")
+    write_packed(packed, folder)
+    back = read_packed(spark, folder)
+    assert back.columns == packed.columns and back.count() == packed.count()
+    assert sorted(map(str, back.collect())) == sorted(map(str, packed.collect()))
+    write_packed(packed.limit(0), f"{folder}/empty")
+    assert read_packed(spark, f"{folder}/empty").count() == 0
+
+
 def test_packing_loses_no_token(docs, texts):
     import tiktoken
 

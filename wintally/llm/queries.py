@@ -15,7 +15,7 @@ from wintally.llm.language_spans import fit_languages, label_languages
 from wintally.llm.line_quality import fit_quality, score_quality
 from wintally.llm.near_duplicates import near_duplicates
 from wintally.llm.neighbour_graph import build_graph, search_graph
-from wintally.llm.packing import pack_tokens
+from wintally.llm.packing import pack_tokens, read_packed, write_packed
 from wintally.llm.piece_codec import encode_pieces
 from wintally.llm.repeated_text import remove_repeated_text
 from wintally.llm.token_counts import count_tokens
@@ -54,8 +54,11 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as token ids, packed into training sequences of 2,048 tokens."""
-    return pack_tokens(read_table(spark, tables_dir, "documents"))
+    """All documents as token ids, packed into training sequences of 2,048 tokens,
+    written for training jobs and read back."""
+    folder = new_run_dir(spark, "packed")
+    write_packed(pack_tokens(read_table(spark, tables_dir, "documents")), folder)
+    return read_packed(spark, folder)
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

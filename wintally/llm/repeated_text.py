@@ -286,7 +286,7 @@ def _cut_long(start: np.ndarray, end: np.ndarray, new: np.ndarray) -> np.ndarray
     return new | np.append(False, piece[1:] != piece[:-1])
 
 
-def _cut(docs: DataFrame) -> DataFrame:
+def _cut(docs: DataFrame, whole_characters: bool) -> DataFrame:
     """id, n_removed, n_spans, kept_sha256 and kept bytes of documents with spans."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,7 +294,12 @@ def _cut(docs: DataFrame) -> DataFrame:
             out = []
             for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
                 data, span = text.as_buffer(), np.sort(spans.values.to_numpy())
-                start, end = span >> 16, np.maximum.accumulate((span >> 16) + (span & 65535))
+                start, end = span >> 16, (span >> 16) + (span & 65535)
+                if whole_characters:
+                    inside = np.append(np.frombuffer(data, np.uint8) >> 6 == 2, False)  # not a character's first byte
+                    for _ in range(3):
+                        start, end = start - inside[start], end + inside[end]
+                end = np.maximum.accumulate(end)
                 new = np.append(True, start[1:] > end[:-1])
                 start, end = start[new], end[np.append(new[1:], True)]
                 kept = b"".join(data[a:b] for a, b in zip(np.append(0, end), np.append(start, len(data)), strict=True))
@@ -307,14 +312,17 @@ def _cut(docs: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 50, id_column: str = "doc_id") -> DataFrame:
+def remove_repeated_text(
+    docs: DataFrame, length: int = 50, id_column: str = "doc_id", whole_characters: bool = False
+) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts in
     a document with a smaller id.
 
     Texts count as UTF-8 bytes and null as empty; matches stay within a document
     and are judged on the texts as given.  Returns the id, n_bytes, n_removed,
     n_spans (maximal removed runs), kept_sha256 (hex digest of the bytes left) and
-    kept, the bytes left (null where nothing was removed).
+    kept, the bytes left (null where nothing was removed).  With ``whole_characters``
+    the rest of a character that a cut would part goes too, so kept is valid UTF-8.
 
     An id names one text: rows that repeat an id and its text get the same result.
     Texts with a null id are compared with nothing.  Other columns are not read.
@@ -337,7 +345,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_column: str = "do
     shared = staging.keep(shared.groupBy("id").agg(F.collect_list("gram").alias("grams")), "grams")
     spans = _repeated(_contexts(texts.join(shared, "id"), length, buckets, sorted(set(bounds))), length, buckets)
     spans = staging.keep(spans.groupBy("id").agg(F.collect_list("span").alias("spans")), "spans")
-    cut = _cut(texts.join(spans, "id")).withColumnRenamed("id", "first").dropDuplicates(["first"])
+    cut = _cut(texts.join(spans, "id"), whole_characters).withColumnRenamed("id", "first").dropDuplicates(["first"])
 
     copy = F.col("first") < F.col("id")
     result = heads.join(firsts.select("digest", "first"), "digest", "left").join(cut, "first", "left")
