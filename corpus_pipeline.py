@@ -26,26 +26,47 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return score_quality(docs, model).where(F.col("quality_score") >= GOOD_QUALITY).drop("quality_score")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a number that no other row has: the document's id, or for rows
+    that share an id or have none a number below all ids.
+
+    ``docs`` is read more than once and has to be a table that stays as it is.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("row_count"))
+    shared = ids.where("row_count > 1 or doc_id is null").select("doc_id")
+    if shared.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    below = F.lit(docs.agg(F.coalesce(F.min("doc_id"), F.lit(0))).first()[0])
+    numbered = docs.withColumn("row_key", below - 1 - F.monotonically_increasing_id())
+    alone = numbered.join(shared, "doc_id", "left_anti").where("doc_id is not null").withColumn("row_key", F.col("doc_id"))
+    others = numbered.join(shared, numbered["doc_id"].eqNullSafe(shared["doc_id"]), "left_semi")
+    return alone.select(numbered.columns).union(others)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    others = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near duplicates, and one of repeated rows."""
+    keyed = with_row_key(docs)
+    others = near_duplicates(keyed, id_column="row_key").where("not kept").select("row_key")
+    return keyed.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has.  Where a cut parts a character,
     the rest of the character goes too.  Every document stays."""
-    cut = remove_repeated_text(docs).where("n_removed > 0").select("doc_id", "kept").dropDuplicates(["doc_id"])
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    docs = docs.join(cut, "doc_id", "left").withColumn("text", F.when(F.col("kept").isNull(), F.col("text")).otherwise(text))
-    length = F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-    return docs.withColumn("n_chars", length.cast("long")).select([c for c in docs.columns if c != "kept"])
+    keyed = with_row_key(docs)
+    cut = remove_repeated_text(keyed, id_column="row_key", whole_characters=True).where("n_removed > 0")
+    cut = cut.select("row_key", F.col("kept").cast("string").alias("kept_text"))
+    text = F.coalesce("kept_text", "text")
+    length = F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text"))
+    joined = keyed.join(cut, "row_key", "left").withColumns({"text": text, "n_chars": length.cast("long")})
+    return joined.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    leaks = find_contamination(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    leaks = find_contamination(keyed, read_table(spark, tables_dir, "benchmark"), id_column="row_key").select("row_key").distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
