@@ -157,7 +157,7 @@ def _tour(nodes: DataFrame) -> DataFrame:
     # Keys are hashes, so their first bytes spread the children of one node evenly.
     block = F.conv(F.hex(F.substring("node", 1, 2)), 16, 10).cast("long")
     siblings = nodes.where("parent is not null").select("node", "parent")
-    siblings = previous_row(siblings, ["parent"], ["node"], ["node"], block, levels=0)
+    siblings = previous_row(siblings, ["parent"], ["node"], ["node"], block)
     entering = siblings.select(enter("node").alias("arc"), F.coalesce(leave("prev_node"), enter("parent")).alias("before"))
     root = nodes.where("parent is null").select(enter("node"), F.lit(None).cast("binary"))
     leaving = nodes.select(leave("node"), F.coalesce(leave("last_child"), enter("node")))
