@@ -15,6 +15,7 @@ from ..streaming.replay import deliver_chunks, stage_chunks, topic_publisher
 from ..streaming.sinks import TableSink
 from ..streaming.state_audit import audit_state, state_counts
 from ..streaming.stats_stream import run_to_end, start_stats_stream, stats_checkpoint
+from ..streaming.without_resends import ResendFreeTopic, start_resend_free_stream
 from .plans_common import BOUNDED, halves
 
 # The topic is staged in so many files, and read a few at a time, so that the watermark moves.
@@ -74,3 +75,14 @@ def checkpoint_state_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = state_counts(spark, f"{stats_checkpoint(spark, f'{run}/checkpoints-1', spec)}/state")
     group = F.col("group_column_value").cast(state.schema["group_value"].dataType)
     return audit_state(state, table.read(spark).withColumn("group_value", group))
+
+
+def stream_without_resends(spark: SparkSession, tables_dir: str, span_s: int = 3600) -> DataFrame:
+    """The trip topic without messages that were sent again within ``span_s`` seconds,
+    from a stream that is stopped halfway and goes on from its checkpoint."""
+    run = new_run_dir(spark, "without-resends")
+    topic, store = FolderTopic(f"{run}/topic", "initial_data"), ResendFreeTopic(f"{run}/store", span_s)
+    for part in halves(read_table(prepare_session(spark), tables_dir, "trip_messages")):
+        topic.append(part)
+        run_to_end(start_resend_free_stream(topic.read_stream(spark), store, f"{run}/checkpoint", BOUNDED))
+    return store.read(spark).select("partition", "offset", "key", "value", "timestamp")
