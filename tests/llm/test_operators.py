@@ -179,6 +179,11 @@ def test_piece_ids_and_counts_are_those_of_the_library(spark, docs, texts):
         assert np.frombuffer(codec.encode(text), np.int32).tolist() == ids and counter.count(text) == len(ids)
 
 
+def test_documents_come_back_from_their_pieces(spark, data_root):
+    got = queries.document_piece_ids(spark, os.path.join(data_root, "odd")).collect()
+    assert got and all(r["lossless"] for r in got)
+
+
 def test_packed_files_hold_the_sequences(spark, docs):
     packed = pack_tokens(docs, length=128).cache()
     folder = new_run_dir(spark, "packed-test")
@@ -281,12 +286,15 @@ def test_one_large_vector_leaves_the_graph_as_it_is(spark):
     assert edge_recall(build_graph(vectors), x, 10) > 0.95
 
 
-def test_pivots_grow_with_the_table(spark, monkeypatch):
+@pytest.mark.parametrize(("most", "block"), [(1024, 4), (12, 20)])
+def test_pivots_grow_with_the_table_up_to_a_bound(spark, monkeypatch, most, block):
     monkeypatch.setattr("wintally.llm.neighbour_graph.PIVOTS", 1)
-    monkeypatch.setattr("wintally.llm.neighbour_graph.BLOCK", 4)
+    monkeypatch.setattr("wintally.llm.neighbour_graph.MOST_PIVOTS", most)
+    monkeypatch.setattr("wintally.llm.neighbour_graph.BLOCK", block)
     x = np.random.default_rng(4).normal(size=(600, 6))
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
-    assert edge_recall(build_graph(vectors), x, 8) > 0.9
+    graph = build_graph(vectors)
+    assert len(graph.pivots) == min(most, 4 * 24) and edge_recall(graph, x, 8) > 0.9
 
 
 def test_marginals_match_all_labelings():

@@ -2,7 +2,8 @@
 
 Equal vectors are one node, so that copies, however many, neither crowd the lists
 of neighbours nor meet in one task.  Nodes start with the best neighbours within
-blocks around sampled pivots.  Then rounds of joins bring each node's neighbours
+blocks around sampled pivots; large blocks are divided by the pivot that is next
+nearest, so that nodes of one region stay together.  Then rounds of joins bring each node's neighbours
 together, in both directions; those that are closer to each other than what they
 know become neighbours themselves.  This ends when few lists change.
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from wintally.llm.staging import Staging
 
 PIVOTS = 256  # least number of sampled vectors that place blocks and start searches
+MOST_PIVOTS = 1024  # however many vectors there are; every task gets all pivots
 BLOCK = 400  # vectors that are compared with each other at the start
 PIVOT_CELLS = 4_000_000  # distances to pivots that a task holds at a time
 
@@ -139,7 +141,7 @@ def build_graph(
     same = _first(packed.distinct(), "vector", ["id"], copies).join(nodes, "vector").select("node", "id")
     same = staging.keep(same, "copies")
     total = nodes.count()
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(max(PIVOTS, 4 * math.isqrt(total))).collect()
+    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(min(max(PIVOTS, 4 * math.isqrt(total)), MOST_PIVOTS)).collect()
     pivots = np.array([np.frombuffer(row["vector"]) for row in sample])
     pivot_nodes = np.array([row["node"] for row in sample], np.int64)
     if total < 2:
@@ -148,10 +150,10 @@ def build_graph(
 
     member = F.struct("node", "limit", "vector")
     short = staging.keep(_shorten(nodes), "short-vectors")
-    blocks = _nearest_pivots(nodes, pivots, pivot_nodes, 3).select("node", "pivot").join(short, "node").withColumn("limit", F.lit(float("inf")))
-    parts = F.broadcast(blocks.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("parts")))
-    blocks = blocks.join(parts, "pivot").withColumn("part", F.pmod(F.xxhash64("node", "pivot"), "parts"))
-    start = _closest_pairs(blocks.groupBy("pivot", "part").agg(F.collect_list(member).alias("members")), neighbours)
+    blocks = staging.keep(_nearest_pivots(nodes, pivots, pivot_nodes, 3).select("node", "pivot", "beside"), "blocks")
+    blocks = _divided(_divided(blocks, ["pivot"], "beside", "region"), ["pivot", "region"], "node", "part")
+    blocks = blocks.join(short, "node").withColumn("limit", F.lit(float("inf")))
+    start = _closest_pairs(blocks.groupBy("pivot", "region", "part").agg(F.collect_list(member).alias("members")), neighbours)
     edges = staging.keep(_first(start.groupBy("node", "other").agg(F.min("distance").alias("distance")), "node", ["distance", "other"], neighbours).withColumn("fresh", F.lit(True)), "edges")
     for turn in count():
         limits = edges.groupBy("node").agg(
@@ -171,21 +173,33 @@ def build_graph(
     return NeighbourGraph(nodes, same, edges.drop("fresh"), pivots, pivot_nodes, staging)
 
 
+def _divided(blocks: DataFrame, keys: list[str], by: str, name: str) -> DataFrame:
+    """Number the parts of each block, about one for every ``BLOCK`` rows.  Rows that
+    are equal in ``by`` stay together."""
+    parts = blocks.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    return blocks.join(parts, keys).withColumn(name, F.pmod(F.xxhash64(by, *keys), "parts")).drop("parts")
+
+
 def _nearest_pivots(rows: DataFrame, pivots: np.ndarray, names: np.ndarray, n: int) -> DataFrame:
     """Each row with a ``vector`` once for each of its n nearest pivots, with the
-    pivot's name."""
+    names of that pivot and of the nearest one beside it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         k, step = min(n, len(pivots)), max(1, PIVOT_CELLS // max(1, len(pivots)))
         for whole in batches:
             for first in range(0, len(whole), step):
                 batch = whole.slice(first, step)
-                near = np.argpartition(_distances(_matrix(batch.column("vector")), pivots), k - 1, axis=1)[:, :k]
+                apart = _distances(_matrix(batch.column("vector")), pivots)
+                near = np.argpartition(apart, k - 1, axis=1)[:, :k]
+                near = np.take_along_axis(near, np.take_along_axis(apart, near, 1).argsort(1), 1)
+                beside = np.repeat(near[:, :1], k, axis=1)
+                beside[:, 0] = near[:, min(1, k - 1)]
                 part = batch.take(pa.array(np.repeat(np.arange(len(batch)), k)))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names[near.ravel()])], [*part.schema.names, "pivot"])
+                both = [pa.array(names[x.ravel()]) for x in (near, beside)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *both], [*part.schema.names, "pivot", "beside"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(scan, f"{fields}, pivot long")
+    return rows.mapInArrow(scan, f"{fields}, pivot long, beside long")
 
 
 def _measured(pairs: DataFrame, queries: DataFrame, nodes: DataFrame) -> DataFrame:

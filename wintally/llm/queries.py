@@ -16,7 +16,7 @@ from wintally.llm.line_quality import fit_quality, score_quality
 from wintally.llm.near_duplicates import near_duplicates
 from wintally.llm.neighbour_graph import build_graph, search_graph
 from wintally.llm.packing import pack_tokens, read_packed, write_packed
-from wintally.llm.piece_codec import encode_pieces
+from wintally.llm.piece_codec import decode_pieces, encode_pieces
 from wintally.llm.repeated_text import remove_repeated_text
 from wintally.llm.token_counts import count_tokens
 from wintally.llm.warc import read_archives, write_archives
@@ -72,8 +72,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return encode_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "piece_ids")
+    """Piece ids of every document, and whether they decode to its text again."""
+    decoded = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text")))
+    return decoded.select("doc_id", "piece_ids", F.col("piece_text").eqNullSafe(F.col("text")).alias("lossless"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
