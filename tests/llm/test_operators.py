@@ -147,6 +147,58 @@ def test_edited_items_are_found_however_many_documents_copy_them(spark):
     assert {r["doc_id"] for r in got} == set(range(40)) and {round(r["score"] * 38) for r in got} == {28}
 
 
+def best_alignment(left, right):
+    """Smith-Waterman, cell by cell: 1 for equal words, -1 for all else."""
+    above, best = [0] * (len(right) + 1), 0
+    for x in left:
+        row = [0]
+        for j, y in enumerate(right):
+            row.append(max(0, above[j] + (1 if x == y else -1), above[j + 1] - 1, row[j] - 1))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_leak_scores_match_plain_alignment(spark):
+    """Every item starts alike, and so do most documents, so those seeds are common."""
+    rng = random.Random(31)
+    opening = "which of the following statements is true of"
+    items = [f"{opening} {sentence(rng, rng.randint(12, 45))}" for _ in range(70)]
+    rows = []
+    for i in range(120):
+        copy = rng.choice(items).split()
+        for _ in range(rng.randint(0, len(copy) // 4)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 2)] = sentence(rng, rng.randint(0, 2)).split()
+        middle = " ".join(copy) if i % 2 else f"{sentence(rng, 3)} {opening} {sentence(rng, 20)}"
+        rows.append((i, f"{sentence(rng, rng.randint(0, 30))} {middle} {sentence(rng, rng.randint(0, 30))}"))
+    got = find_contamination(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    ).collect()
+    want = {}
+    for i, text in rows:
+        for k, item in enumerate(items):
+            score = best_alignment(text.split(), item.split()) / len(item.split())
+            if score >= 0.5:
+                want[i, k] = score
+    assert len(want) > 30 and {(r["doc_id"], r["item_id"]): r["score"] for r in got} == pytest.approx(want)
+
+
+def test_many_differently_edited_copies_are_found(spark):
+    """Thousands of copies, each with edits of its own, do not make an item's seeds common."""
+    rng = random.Random(8)
+    item = sentence(rng, 40).split()
+    rows = []
+    for i in range(3000):
+        copy = list(item)
+        for at in rng.sample(range(40), 5):
+            copy[at] = f"edit{i}"
+        rows.append((i, f"{sentence(rng, 5)} {' '.join(copy)} {sentence(rng, 5)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert find_contamination(docs, items).select("doc_id").distinct().count() == 3000
+
+
 def message(number: int, data: bytes) -> bytes:
     return bytes([number << 3 | 2, len(data)]) + data
 
