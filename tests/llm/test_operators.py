@@ -26,7 +26,7 @@ from wintally.llm.neighbour_graph import build_graph, search_graph
 from wintally.llm.packing import best_fit, pack_tokens, read_packed, write_packed
 from wintally.llm.piece_codec import PieceTransducer, decode_pieces, encode_pieces
 from wintally.llm.piece_model import PieceModel, model_bytes
-from wintally.llm.repeated_text import SuffixLevels, remove_repeated_text
+from wintally.llm.repeated_text import MetRuns, SuffixLevels, _contexts, _grams, remove_repeated_text, shared_grams
 from wintally.llm.staging import Staging, components
 from wintally.llm.token_counts import TokenCounter, count_tokens
 from wintally.llm.warc import read_archives, write_archives
@@ -116,6 +116,27 @@ def test_passages_held_twice_are_cut_twice(spark):
     assert sum(r["n_removed"] for r in got.values()) == 3 * len(shared)
 
 
+def test_tasks_settle_runs_that_they_met_before():
+    met = MetRuns()
+    contents = np.array([b"a\1", b"b\1", b"a\1", b"a\1", b"a\2"])
+    assert met.later(contents, np.array([5, 1, 3, 3, 9])).tolist() == [True, False, False, False, False]
+    assert met.later(contents, np.array([4, 0, 3, 2, 8])).tolist() == [True, False, True, False, False]
+
+
+def test_of_a_passage_in_every_document_only_the_edges_are_dealt_out(spark):
+    rng = random.Random(14)
+    shared = sentence(rng, 40)
+    rows = [(i, f"{sentence(rng, 4)}#{shared}#{sentence(rng, 4)}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "id long, text string").repartition(4)
+    packed = _grams(docs.withColumn("text", F.col("text").cast("binary")), 50, 12)
+    grams = shared_grams(packed, 12).groupBy("id").agg(F.collect_list("gram").alias("grams"))
+    dealt = _contexts(docs.withColumn("text", F.col("text").cast("binary")).join(grams, "id"), 50, 12, [])
+    sent = dealt.where("turn >= 0").agg(F.sum(F.octet_length("ids") / 8)).first()[0]
+    assert sent < 2.3 * 3000
+    got = remove_repeated_text(docs, id_column="id").where("id > 0 and n_removed >= %d" % len(shared))
+    assert got.count() == 2999
+
+
 def test_suffix_levels_shrink_geometrically():
     levels = SuffixLevels()
     for i in range(64):

@@ -8,8 +8,10 @@ all positions would move many times the corpus.  So:
 2. Adjacent strings whose least 16-byte gram (by hash) is the same form a run.
    Equal strings have equal grams.  The grams' hashes, packed into few rows, are
    dealt to buckets, which report grams that more than one document has.
-3. Only runs of reported grams are dealt out with their bytes.  Each bucket takes
-   them in batches of ascending ids.  A batch gets a sorted suffix array, which is
+3. Only runs of reported grams are dealt out with their bytes.  Where a task has
+   already met the same bytes in an earlier document, it settles the run at once.  So
+   of a passage in very many documents only the runs at its edges, which hold other
+   bytes too, reach their buckets once a document.  Each bucket takes its runs in batches of ascending ids.  A batch gets a sorted suffix array, which is
    scanned against the levels that earlier batches left; then it becomes a level,
    and levels of about equal size are merged.  So an entry is merged only a
    logarithmic number of times.
@@ -32,6 +34,9 @@ from wintally.llm.textscan import TextSlice, mix, text_slices
 GRAM = 16
 BUCKET_BYTES = 8_000_000  # of documents to a bucket
 BATCH_BYTES = 200_000_000  # of documents to a batch
+MOST_TASKS = 20_000  # further buckets follow one another within a task
+REMEMBERED = 100_000  # contents of runs that a task keeps in mind
+SETTLED = -1  # stands in place of a batch for spans that need no bucket
 _VALUE = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
 
 
@@ -114,7 +119,7 @@ def shared_grams(packed: DataFrame, buckets: int) -> DataFrame:
             known, owner = gram[first], np.where(n > 1, -1, own[first])
             yield pa.RecordBatch.from_arrays([pa.array(own[report]), pa.array(gram[report].view(np.int64))], ["id", "gram"])
 
-    return packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(scan, "id long, gram long")
+    return packed.repartition(min(buckets, MOST_TASKS), "bucket").sortWithinPartitions("bucket").mapInArrow(scan, "id long, gram long")
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], *columns: tuple[str, type], key: tuple[str, ...] = ("bucket",), limit: int = 32_000_000) -> Iterator[tuple]:
@@ -160,11 +165,53 @@ class SuffixLevels:
             self.levels[-1] = np.sort(np.concatenate([self.levels[-1], last]), kind="stable")
 
 
+class MetRuns:
+    """Contents that a task met more than once, each with the smallest id that had it.
+
+    Forgetting them is harmless: what is not settled here goes to its bucket."""
+
+    def __init__(self) -> None:
+        self.first: dict[bytes, int] = {}
+
+    def later(self, contents: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether a document with a smaller id is known to have the same content."""
+        later = np.zeros(len(ids), bool)
+        if not len(ids):
+            return later
+        order = np.argsort(ids, kind="stable")
+        order = order[np.argsort(contents[order], kind="stable")]
+        ordered = contents[order]
+        top = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        size = np.diff(np.append(top, len(order)))
+        keys, never = ordered[top].tolist(), np.iinfo(np.int64).max
+        before = np.fromiter((self.first.get(key, never) for key in keys), np.int64, len(keys))
+        least = np.minimum(ids[order[top]], before)
+        if len(self.first) > REMEMBERED:
+            self.first.clear()
+        self.first.update((keys[i], int(least[i])) for i in np.flatnonzero((size > 1) | (before < never)))
+        later[order] = ids[order] > np.repeat(least, size)
+        return later
+
+
 def _contexts(docs: DataFrame, length: int, buckets: int, bounds: list[int]) -> DataFrame:
-    """The bytes of every run whose gram is in ``grams``, packed by bucket and batch."""
+    """The bytes of every run whose gram is in ``grams``, packed by bucket and batch,
+    and the spans that the task could settle itself."""
     width = 2 * length - GRAM
 
+    def settled(spans: pa.RecordBatch) -> pa.RecordBatch:
+        ids, span = (x.to_numpy() for x in spans.columns)
+        order = np.argsort(ids % buckets, kind="stable")
+        ids, span = ids[order], span[order]
+        n = ((span & 65535) - length + 1).astype(np.int32)
+        part = _packed(ids % buckets, {"ids": ids, "start": span >> 16, "n": n})
+        rows = len(part)
+        return pa.RecordBatch.from_arrays(
+            [part.column(0), pa.array(np.full(rows, SETTLED)), *part.columns[1:], pa.array([b""] * rows, pa.binary())],
+            ["bucket", "turn", "ids", "start", "n", "bytes"],
+        )
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = MetRuns()
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for text in text_slices(batch.column("text"), 6_000_000):
@@ -183,11 +230,15 @@ def _contexts(docs: DataFrame, length: int, buckets: int, bounds: list[int]) ->
                 row, start, n, turn, bucket = (x[order] for x in (row, start, n, turn, bucket))
                 data = np.append(text.data, np.zeros(width, np.uint8))
                 view = np.lib.stride_tricks.sliding_window_view(data, width)[start]
-                view = view * (np.arange(width) < (n + length - 1)[:, None])
-                columns = {
-                    "ids": ids[text.first + row], "start": start - text.offsets[row],
-                    "n": n.astype(np.int32), "bytes": view.astype(np.uint8),
-                }
+                view = (view * (np.arange(width) < (n + length - 1)[:, None])).astype(np.uint8)
+                own, start, n = ids[text.first + row], start - text.offsets[row], n.astype(np.int32)
+                # The number of strings, never 0, ends each content, so that zero bytes before it count.
+                contents = np.hstack([view, n[:, None].astype(np.uint8)]).view(f"S{width + 1}").ravel()
+                later = met.later(contents, own)
+                if later.any():
+                    yield settled(_spans(own[later], start[later], n[later] + length - 1))
+                columns = {"ids": own[~later], "start": start[~later], "n": n[~later], "bytes": view[~later]}
+                bucket, turn = bucket[~later], turn[~later]
                 part = _packed(bucket * (len(bounds) + 1) + turn, columns)
                 both = part.column("bucket").to_numpy()
                 yield pa.RecordBatch.from_arrays(
@@ -208,11 +259,14 @@ def _repeated(contexts: DataFrame, length: int, buckets: int) -> DataFrame:
         current, index, waiting, last = None, SuffixLevels(), [], None
         kinds = (("ids", np.int64), ("start", np.int64), ("n", np.int32), ("bytes", np.uint8))
         for bucket, turn, ids, start, n, data in _gathered(batches, *kinds, key=("bucket", "turn"), limit=2**62):
+            if turn == SETTLED:
+                yield _spans(ids, start, n + length - 1)
+                continue
             if bucket != current:
                 current, index = bucket, SuffixLevels()
             yield from _scan_batch(index, ids, start, n, data.reshape(-1, width), length)
 
-    return contexts.repartition(buckets, "bucket").sortWithinPartitions("bucket", "turn").mapInArrow(scan, "id long, span long")
+    return contexts.repartition(min(buckets, MOST_TASKS), "bucket").sortWithinPartitions("bucket", "turn").mapInArrow(scan, "id long, span long")
 
 
 def _scan_batch(index: SuffixLevels, ids, start, n, data, length) -> Iterator[pa.RecordBatch]:
@@ -345,10 +399,10 @@ def remove_repeated_text(
     shared = staging.keep(shared.groupBy("id").agg(F.collect_list("gram").alias("grams")), "grams")
     spans = _repeated(_contexts(texts.join(shared, "id"), length, buckets, sorted(set(bounds))), length, buckets)
     spans = staging.keep(spans.groupBy("id").agg(F.collect_list("span").alias("spans")), "spans")
-    cut = _cut(texts.join(spans, "id"), whole_characters).withColumnRenamed("id", "first").dropDuplicates(["first"])
+    cut = _cut(texts.join(spans, "id"), whole_characters).dropDuplicates(["id"])
 
     copy = F.col("first") < F.col("id")
-    result = heads.join(firsts.select("digest", "first"), "digest", "left").join(cut, "first", "left")
+    result = heads.join(firsts.select("digest", "first"), "digest", "left").join(cut, "id", "left")
     empty = hashlib.sha256(b"").hexdigest()
     alone = F.col("id").isNull()
     return result.select(
