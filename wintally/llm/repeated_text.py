@@ -11,10 +11,11 @@ all positions would move many times the corpus.  So:
 3. Only runs of reported grams are dealt out with their bytes.  Where a task has
    already met the same bytes in an earlier document, it settles the run at once.  So
    of a passage in very many documents only the runs at its edges, which hold other
-   bytes too, reach their buckets once a document.  Each bucket takes its runs in batches of ascending ids.  A batch gets a sorted suffix array, which is
-   scanned against the levels that earlier batches left; then it becomes a level,
-   and levels of about equal size are merged.  So an entry is merged only a
-   logarithmic number of times.
+   bytes too, reach their buckets once a document.  Each bucket takes its runs in
+   batches of ascending ids.  A batch gets a sorted suffix array, which is scanned
+   against the levels that earlier batches left; then it becomes a level, and levels
+   of about equal size are merged.  So an entry is merged only a logarithmic number
+   of times.
 4. The strings found are joined into spans and cut from their documents.
 """
 
