@@ -61,6 +61,19 @@ def test_snapshots_match_batch_summary(spark, sf001):
     assert got == want
 
 
+def test_small_micro_batches_write_a_file_per_core_at_most(spark, sf0001):
+    """Not one for each of the session's shuffle partitions, which most would leave empty."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        snaps = streams.window_stats_snapshots(spark, sf0001, 200)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert 1 < snaps.count()
+    assert len(snaps.inputFiles()) <= snaps.count() * spark.sparkContext.defaultParallelism
+
+
 def test_consistency_check_is_empty(spark, sf001):
     assert streams.stream_batch_consistency_check(spark, sf001).count() == 0
 
