@@ -40,6 +40,17 @@ def test_health_counts(spark, odd):
     assert {b: r["late"] for b, r in got.items() if r["late"]} == late
 
 
+def test_health_of_many_batches_at_once(spark, odd):
+    """A micro-batch takes many batches, and counts do not depend on how many."""
+    one, few = (bounded_streams.stream_health_per_batch(spark, odd, 50, together) for together in (1000, 17))
+    files = len({f.rpartition("/")[0] for f in one.inputFiles()})
+    assert files == 1 < one.count()
+    assert sorted(one.collect()) == sorted(few.collect())
+    decoded = decode_trip_messages(spark.read.parquet(f"{odd}/trip_messages.parquet"))
+    late = {r["batch_id"]: r["late_rows"] for r in late_revisions(decoded, flagship_spec(), 50).collect()}
+    assert {r["batch_id"]: r["late"] for r in one.collect() if r["late"]} == late
+
+
 def test_health_after_restart_and_losses(spark, odd):
     """Offsets 0-9 and 400-499 are missing, and each batch is a run of its own."""
     messages = spark.read.parquet(f"{odd}/trip_messages.parquet").where("offset >= 10 and not offset between 400 and 499")

@@ -11,16 +11,19 @@ from ..sources.topics import FolderTopic
 from ..spec import flagship_spec
 from ..streaming.health import HealthLog, start_monitored_stream
 from ..streaming.late_trips import LateTripStore, corrected_statistics, start_late_safe_stream
-from ..streaming.replay import deliver_chunks, stage_chunks, topic_publisher
+from ..streaming.replay import deliver_chunks, stage_chunks
 from ..streaming.sinks import TableSink
 from ..streaming.state_audit import audit_state, state_counts
-from ..streaming.stats_stream import run_to_end, start_stats_stream, stats_checkpoint
+from ..streaming.stats_stream import one_state_partition_per_core, run_to_end, start_stats_stream, stats_checkpoint
 from ..streaming.without_resends import ResendFreeTopic, start_resend_free_stream
 from .plans_common import BOUNDED, halves
 
 # The topic is staged in so many files, and read a few at a time, so that the watermark moves.
 FILES, FILES_PER_BATCH = 16, 4
 
+# Fixed batches that one micro-batch takes: a million offsets, if each has a thousand.
+BATCHES_TOGETHER = 1000
+
 
 def staged_in_parts(spark: SparkSession, tables_dir: str, path: str) -> FolderTopic:
     """The trip topic as files of consecutive offsets."""
@@ -40,23 +43,26 @@ def window_stats_late_correction(spark: SparkSession, tables_dir: str, delay: st
     return corrected_statistics(spark, store)
 
 
-def stream_health_per_batch(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
-    """Read, malformed, late and lost messages of each micro-batch of ``batch_size``
-    offsets, counted by the flagship stream itself."""
+def stream_health_per_batch(spark: SparkSession, tables_dir: str, batch_size: int = 1000, together: int = BATCHES_TOGETHER) -> DataFrame:
+    """Read, malformed, late and lost messages of each batch of ``batch_size`` offsets,
+    counted by the flagship stream itself, which takes ``together`` batches at a time."""
     run = new_run_dir(spark, "health")
     messages = read_table(prepare_session(spark), tables_dir, "trip_messages")
     batches = stage_chunks(messages, F.floor(F.col("offset") / batch_size), f"{run}/staged")
-    topic, log = FolderTopic(f"{run}/topic", "initial_data"), HealthLog(f"{run}/health")
+    topic, log = FolderTopic(f"{run}/topic", "initial_data"), HealthLog(f"{run}/health", batch_size)
     if not len(batches):
         return spark.createDataFrame([], "batch_id long, messages long, malformed long, late long, lost long")
-    publish = topic_publisher(topic)
-    deliver_chunks(spark, f"{run}/staged", batches[:1], publish)
-    query = start_monitored_stream(spark, topic.read_stream(spark), flagship_spec(), log, f"{run}/checkpoints", {"processingTime": "0 seconds"})
-    try:
-        query.processAllAvailable()
-        deliver_chunks(spark, f"{run}/staged", batches[1:], publish, after_each=lambda _: query.processAllAvailable())
-    finally:
-        query.stop()
+
+    def publish(rows: DataFrame, _: int) -> None:
+        topic.append(rows, files=spark.sparkContext.defaultParallelism)
+
+    def take(_: int) -> None:
+        # Each run takes all that is new in one micro-batch, so no batch is divided.
+        with one_state_partition_per_core(spark):
+            query = start_monitored_stream(spark, topic.read_stream(spark), flagship_spec(), log, f"{run}/checkpoints", BOUNDED)
+        run_to_end(query)
+
+    deliver_chunks(spark, f"{run}/staged", batches, publish, after_each=take, together=together)
     return log.counts(spark).select(F.floor(F.col("first_offset") / batch_size).alias("batch_id"), "messages", "malformed", "late", "lost")
 
 

@@ -5,13 +5,16 @@ position and state of each of its messages.  The counts of a batch are written o
 under its id, with the two things that the next batch needs: the last offset of each
 partition and the newest event time.  A batch that is repeated after a failure replaces
 its own counts.
+
+With a ``batch_size`` the counts are those of fixed batches of so many offsets instead,
+and a micro-batch may take any number of them at once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,9 +30,13 @@ GROUP = ["window_start", "window_end", "group_value"]
 
 @dataclass
 class HealthLog:
-    """Sink of :func:`start_monitored_stream`, writing below the folder ``root``."""
+    """Sink of :func:`start_monitored_stream`, writing below the folder ``root``.
+
+    Fixed batches of ``batch_size`` offsets must arrive whole and in order.
+    """
 
     root: str
+    batch_size: int | None = None
 
     def _path(self, kind: str, batch_id: int | str) -> str:
         return f"{self.root}/{kind}/batch_id={batch_id}"
@@ -43,30 +50,38 @@ class HealthLog:
         both.persist()
         try:
             both.where("stats is not null").select("stats.*").write.mode("overwrite").parquet(self._path("groups", batch_id))
-            messages = both.where("message is not null").select("message.*")
+            number = F.floor(F.col("offset") / self.batch_size) if self.batch_size else F.lit(0)
+            messages = both.where("message is not null").select("message.*").withColumn("batch", number.cast("long"))
             before = self._before(both.sparkSession, batch_id)
-            seen = before.agg(F.max("newest")).first()[0]
-            late = F.coalesce(F.col("window_end") <= F.lit(seen).cast("timestamp"), F.lit(False))
-            parts = messages.groupBy("partition").agg(
+            # The newest event time of all earlier batches; one row for each batch.
+            newest = before.agg(F.max("newest")).first()[0]
+            earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+            seen = messages.groupBy("batch").agg(F.max("time").alias("time")).select(
+                "batch", F.greatest(F.max("time").over(earlier), F.lit(newest).cast("timestamp")).alias("seen")
+            )
+            late = F.coalesce(F.col("window_end") <= F.col("seen"), F.lit(False))
+            parts = messages.join(F.broadcast(seen), "batch").groupBy("batch", "partition").agg(
                 F.count("*").alias("messages"), F.count_if("malformed").alias("malformed"), F.count_if(late).alias("late"),
                 F.min("offset").alias("first"), F.max("offset").alias("last"), F.max("time").alias("newest"),
-            )
-            old = before.select("partition", F.col("last").alias("old_last"), F.col("newest").alias("old_newest"))
-            parts = parts.join(old, "partition", "full").persist()
+            ).persist()
             # Offsets run on by one: what is missing between the last message before and the last one now is lost.
-            lost = F.col("last") - F.coalesce("old_last", F.lit(-1)) - F.col("messages")
-            counts = parts.where("messages is not null").agg(
-                F.min("first").alias("first_offset"), *(F.sum(c).alias(c) for c in ("messages", "malformed", "late")), F.sum(lost).alias("lost")
+            previous = F.lag("last").over(Window.partitionBy("partition").orderBy("batch"))
+            lost = F.col("last") - F.coalesce(previous, "old_last", F.lit(-1)) - F.col("messages")
+            old = before.select("partition", F.col("last").alias("old_last"))
+            counts = parts.join(old, "partition", "left").withColumn("lost", lost).groupBy("batch").agg(
+                F.min("first").alias("first_offset"), *(F.sum(c).alias(c) for c in ("messages", "malformed", "late", "lost"))
             )
-            counts.where("messages > 0").coalesce(1).write.mode("overwrite").parquet(self._path("counts", batch_id))
-            marks = parts.select("partition", F.greatest("last", "old_last").alias("last"), F.greatest("newest", "old_newest").alias("newest"))
+            counts.drop("batch").coalesce(1).write.mode("overwrite").parquet(self._path("counts", batch_id))
+            marks = before.unionByName(parts.select("partition", "last", "newest"))
+            marks = marks.groupBy("partition").agg(F.max("last").alias("last"), F.max("newest").alias("newest"))
             marks.coalesce(1).write.mode("overwrite").parquet(self._path("marks", batch_id))
             parts.unpersist()
         finally:
             both.unpersist()
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        """batch_id, first_offset, messages, malformed, late and lost of every batch with messages."""
+        """first_offset, messages, malformed, late and lost of every batch with messages,
+        and the micro-batch (``batch_id``) that took it."""
         schema = "first_offset long, messages long, malformed long, late long, lost long, batch_id long"
         return spark.read.schema(schema).parquet(f"{self.root}/counts")
 
