@@ -36,6 +36,7 @@ SKETCH = [f"s{i}" for i in range(BATCHES)]
 PARITY = [f"p{i}" for i in range(8)]
 CARRIED = ["n_shingles", *SKETCH, *PARITY]
 PIVOT_ROUNDS = 3
+SLICE_BYTES = 250_000  # of text that a scan holds hashes for at a time; more takes memory, not less time
 
 _RANDOM = np.random.default_rng(1)
 _FLIP = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32)
@@ -53,7 +54,7 @@ def profiles(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in text_slices(batch.column("text")):
+            for text in text_slices(batch.column("text"), SLICE_BYTES):
                 row, hashes = distinct_shingles(text, shingle_words)
                 n = np.bincount(row, minlength=text.rows)
                 full = np.flatnonzero(n)
@@ -154,7 +155,7 @@ def verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: in
 
 
 def _sets(column: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
-    for text in text_slices(column):
+    for text in text_slices(column, SLICE_BYTES):
         row, hashes = distinct_shingles(text, shingle_words)
         yield from np.split(hashes, np.searchsorted(row, np.arange(1, text.rows)))
 
