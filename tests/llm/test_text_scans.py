@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 from wintally.llm import near_duplicates
+from wintally.llm.piece_codec import PieceTransducer
+from wintally.llm.piece_model import model_bytes
 
 
 def test_sets_take_little_memory_beside_their_texts():
@@ -21,3 +23,10 @@ def test_sets_take_little_memory_beside_their_texts():
     finally:
         tracemalloc.stop()
     assert peak < 20e6
+
+
+def test_path_search_stops_at_the_end_of_a_part():
+    fst, places = PieceTransducer(model_bytes(None)), []
+    matches = fst.matches
+    fst.matches = lambda part, at: places.append(at) or matches(part, at)
+    assert fst.decode(np.array(fst.shortest_path("▁running"))) == "running" and max(places) < len("▁running")

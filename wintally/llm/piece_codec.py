@@ -91,32 +91,37 @@ class PieceTransducer:
         Long pieces are tried first.  A place from which no piece leads on is not
         tried again: only one path of finite weight leads to it.
         """
-        path, closed, at, last = [], set(), 0, -1
-        waiting = [self.matches(part, 0)]
-        while at < len(part):
-            while waiting[-1]:
-                number, end = waiting[-1].pop()
-                if end not in closed and (number < 0 or self.model.follows(last, number)):
-                    path.append((number, end))
-                    waiting.append(self.matches(part, end))
+        path, closed, at, last, length = [], set(), 0, -1, len(part)
+        apart, matches = self.model.apart, self.matches
+        waiting = [matches(part, 0)]
+        while at < length:
+            ways = waiting[-1]
+            while ways:
+                number, end = way = ways.pop()
+                if end not in closed and (number < 0 or apart[last, number]):
+                    path.append(way)
+                    if end < length:
+                        waiting.append(matches(part, end))
+                    last, at = number, end
                     break
             else:
                 closed.add(at)
                 waiting.pop()
                 path.pop()
-            last, at = path[-1] if path else (-1, 0)
+                last, at = path[-1] if path else (-1, 0)
         return path
 
     def matches(self, part: str, at: int) -> list[tuple[int, int]]:
         """The pieces that can be read from a place on, short ones first."""
-        found, state = [], self.start
-        for end in range(at, len(part)):
-            state = state.get(part[end])
+        found, state, end = [], self.start, at
+        for char in part[at:] if at else part:
+            state = state.get(char)
             if state is None:
                 break
+            end += 1
             if "" in state:
-                found.append((state[""][0], end + 1))
-        return found if found and found[0][1] == at + 1 else [(-1, at + 1), *found][: len(part) - at + 1]
+                found.append((state[""][0], end))
+        return found if found and found[0][1] == at + 1 else [(-1, at + 1), *found]
 
     def spell(self, path: list[tuple[int, int]], part: str) -> list[int]:
         """Ids of a path; an unknown character gives its bytes, or several one id."""

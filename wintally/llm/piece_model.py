@@ -87,7 +87,7 @@ class PieceModel:
         return model
 
     def __post_init__(self) -> None:
-        self._follows: dict[tuple[int, int], bool] = {}
+        self.apart = Memo(lambda pair: self._stays_apart(*pair))  # what follows() says, by pair
         self._edges: dict[int, tuple[list, list] | None] = {}
 
     def words(self) -> dict[str, int]:
@@ -123,13 +123,7 @@ class PieceModel:
         are when they stand side by side; with -1 for ``left``, whether it makes the
         right one at all.  A sequence of pieces is what merging makes of a text
         exactly if this holds for all neighbours."""
-        key = (left, right)
-        known = self._follows.get(key)
-        if known is None:
-            if len(self._follows) > MEMO_ENTRIES:
-                self._follows.clear()
-            known = self._follows[key] = self._stays_apart(left, right)
-        return known
+        return self.apart[left, right]
 
     def _stays_apart(self, left: int, right: int) -> bool:
         """Replay the merges on both sides of the bound in order of score, and see
