@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wintally.llm.staging import Staging
 from wintally.llm.textscan import Words, mix, shingles, text_slices, words
+from wintally.session import limit_python_batches
 
 SEED_WORDS = 4
 COMMON = 50  # pairs of neighbours and items; a seed with more is common
@@ -246,6 +247,7 @@ def find_contamination(
     words, which say too little.  Repeated items are reported under each of their
     ids, repeated documents once.
     """
+    limit_python_batches(docs.sparkSession)
     staging = Staging(docs.sparkSession, "contamination")
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.lower("text").alias("text"))
     docs = docs.where("id is not null and text is not null").withColumn("copy", F.xxhash64("text"))

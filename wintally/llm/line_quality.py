@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wintally.llm.textscan import TextSlice, text_slices, words
+from wintally.session import limit_python_batches
 
 FEATURES = 10
 _CLASSES = {
@@ -181,6 +182,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Quali
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality``
     (0 or 1; null labels don't count).  Only line features reach the driver.
     """
+    limit_python_batches(docs.sparkSession)
     chosen = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
@@ -219,5 +221,6 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                 score = pa.array(model.score(line_features(text), text.rows))
                 yield pa.RecordBatch.from_arrays([*part.columns, score], [*part.schema.names, "quality_score"])
 
+    limit_python_batches(docs.sparkSession)
     docs = docs.drop("quality_score")
     return docs.mapInArrow(scan, T.StructType([*docs.schema, T.StructField("quality_score", T.DoubleType())]))

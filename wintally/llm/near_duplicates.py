@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wintally.llm.staging import Staging, components
 from wintally.llm.textscan import distinct_shingles, mix, text_slices
+from wintally.session import limit_python_batches
 
 BANDS, BAND_SIZE, BATCH = 32, 5, 32
 HASHES = BANDS * BAND_SIZE
@@ -179,6 +180,7 @@ def near_duplicates(
     columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
+    limit_python_batches(spark)
     staging = Staging(spark, "near-duplicates")
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profile = staging.keep(profiles(docs, shingle_words), "profiles")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from wintally.llm.piece_model import BLANK, BPE, BYTE, CONTROL, UNKNOWN, Memo, model_bytes, parsed
+from wintally.session import limit_python_batches
 
 UNKNOWN_PENALTY = 10.0  # below the least score, as the format defines
 BATCH_CHARS = 4_000_000
@@ -183,6 +184,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, text_column: s
                 ids = pa.ListArray.from_arrays(pa.array(ends), flat, mask=absent)
                 yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "piece_ids"])
 
+    limit_python_batches(docs.sparkSession)
     docs = docs.drop("piece_ids")
     return docs.mapInArrow(scan, T.StructType([*docs.schema, T.StructField("piece_ids", T.ArrayType(T.IntegerType()))]))
 

@@ -31,11 +31,13 @@ from pyspark.sql import functions as F
 
 from wintally.llm.staging import Staging
 from wintally.llm.textscan import TextSlice, mix, text_slices
+from wintally.session import limit_python_batches
 
 GRAM = 16
 BUCKET_BYTES = 8_000_000  # of documents to a bucket
 BATCH_BYTES = 200_000_000  # of documents to a batch
 MOST_TASKS = 20_000  # further buckets follow one another within a task
+HASHED_BYTES = 500_000  # of text whose grams are hashed at a time; they take 40 times as much memory
 REMEMBERED = 100_000  # contents of runs that a task keeps in mind
 SETTLED = -1  # stands in place of a batch for spans that need no bucket
 _VALUE = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
@@ -44,6 +46,15 @@ _VALUE = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
 def runs(text: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of adjacent strings with the same least gram: the text's row, the first
     string's start, the number of strings and the gram's hash."""
+    found, passed = [], 0
+    for part in text.parts(HASHED_BYTES):
+        row, start, n, gram = _part_runs(part, length)
+        found.append((row + part.first, start + passed, n, gram))
+        passed += len(part.data)
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _part_runs(text: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     none = np.zeros(0, np.int64)
     if len(text.data) < length:
         return none, none, none, none.astype(np.uint64)
@@ -288,7 +299,7 @@ def _scan_batch(index: SuffixLevels, ids, start, n, data, length) -> Iterator[pa
     turn = np.argsort(ids[order[first]], kind="stable")
     first, alike = first[turn], alike[turn]
     rest = order[first]
-    step = 20_000  # runs; a batch is taken in parts of ascending ids
+    step = 8_000  # runs; a batch is taken in parts of ascending ids
     edge = 0
     while edge < len(rest):
         end = min(edge + step, len(rest))
@@ -382,6 +393,7 @@ def remove_repeated_text(
     An id names one text: rows that repeat an id and its text get the same result.
     Texts with a null id are compared with nothing.  Other columns are not read.
     """
+    limit_python_batches(docs.sparkSession)
     staging = Staging(docs.sparkSession, "repeated-text")
     docs = docs.select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1_500_000
+SLICE_BYTES = 500_000  # more takes memory, hardly less time
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
@@ -32,7 +32,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 class TextSlice:
     """Some rows of a text column as one run of bytes."""
 
-    first: int  # row of the batch that the slice starts with
+    first: int  # row of the batch, or of the slice cut, that it starts with
     data: np.ndarray  # uint8
     offsets: np.ndarray  # int64, one more than rows; relative to data
 
@@ -40,6 +40,17 @@ class TextSlice:
     def rows(self) -> int:
         return len(self.offsets) - 1
 
+    def parts(self, limit: int) -> Iterator[TextSlice]:
+        """Cut between texts into slices of at most ``limit`` bytes, or one text if
+        that is longer."""
+        first = 0
+        while first < self.rows:
+            end = int(np.searchsorted(self.offsets, self.offsets[first] + limit, "right")) - 1
+            end = min(max(end, first + 1), self.rows)
+            start = self.offsets[first]
+            yield TextSlice(first, self.data[start : self.offsets[end]], self.offsets[first : end + 1] - start)
+            first = end
+
 
 @dataclass
 class Words:
@@ -61,12 +72,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
         return
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    first = 0
-    while first < len(column):
-        end = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
-        end = min(max(end, first + 1), len(column))
-        yield TextSlice(first, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
-        first = end
+    yield from TextSlice(0, data[offsets[0] : offsets[-1]], offsets - offsets[0]).parts(limit)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
