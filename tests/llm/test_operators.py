@@ -17,7 +17,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from wintally.llm import queries
+from wintally.llm import contamination, queries
 from wintally.llm.contamination import find_contamination
 from wintally.llm.language_spans import fit_languages, label_languages
 from wintally.llm.line_quality import fit_quality, forward_backward, score_quality
@@ -220,6 +220,35 @@ def test_many_differently_edited_copies_are_found(spark):
     assert find_contamination(docs, items).select("doc_id").distinct().count() == 3000
 
 
+def test_only_documents_with_an_items_words_are_joined(spark, monkeypatch):
+    """Hardly a place is taken for a seed by mistake, and texts without one are dropped where they are read."""
+    rng = random.Random(14)
+    items = [sentence(rng, 40) for _ in range(50)]
+    rows = [(i, f"{sentence(rng, 200)} {items[i // 100] if i % 100 == 0 else ''}") for i in range(1000)]
+    joined = {}
+    for name, rows_of in (("joining_seeds", lambda items, places: places), ("passages", lambda docs, spans: docs)):
+        def counted(*tables, name=name, rows_of=rows_of, plain=getattr(contamination, name)):
+            joined[name] = rows_of(*tables).count()
+            return plain(*tables)
+
+        monkeypatch.setattr(contamination, name, counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = find_contamination(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(i * 100, i) for i in range(10)}
+    assert 370 <= joined["joining_seeds"] < 1000 and 10 <= joined["passages"] < 20
+
+
+def test_leaks_in_repeated_and_missing_documents(spark):
+    """An id with several texts counts once, with its best score; rows without id or text match nothing."""
+    rng = random.Random(15)
+    item, more = sentence(rng, 30), sentence(rng, 50)
+    part = " ".join(item.split()[:20])
+    rows = [(1, f"{more} {part}"), (1, f"{more} {item}"), (1, more), (2, part), (2, part), (3, part), (None, item), (4, None), (5, ""), (6, more)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = find_contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], round(r["score"] * 30)) for r in got) == [(1, 7, 30), (2, 7, 20), (3, 7, 20)]
+
+
 def message(number: int, data: bytes) -> bytes:
     return bytes([number << 3 | 2, len(data)]) + data
 

op6_benchmark_leaks: shuffle only places and texts that an item can match

Symptom: the search for benchmark items in documents shuffled 1.8 times its input.
Evidence: over 0.51 GB of documents, 562 of 898 MB were the texts of all 256,410 documents, joined to passages that few of them hold. Most of the rest were 6.9 million places, of which over 90 % were no item's words but chance hits in the bitmap of seeds.
Fix: a second small bitmap of the seeds drops chance hits where documents are read. A bitmap of the documents with a matching place, 4 MB at most, drops all other texts before the join. Results are the same.
Effect: at 0.6 GB of input CPU 381 -> 346 s, shuffle 1.07 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.23 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 101 -> 121 MB; at 6 GB of input CPU 1740 -> 1143 s, shuffle 10.60 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 14.09 -> 12.26 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 503 -> 84 MB; with hot keys, at 0.6 GB of input CPU 262 -> 266 s, shuffle 0.32 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 148 -> 94 MB.

@@ -1,13 +1,14 @@
 """Benchmark passages in training documents.
 
 1. Every run of four words of a test item is a seed.  A scan of the documents lists
-   the places that hold one.  A bitmap of bounded size tells it which runs may be.
+   the places that hold one.  Bitmaps of bounded size tell it which runs may be.
 2. A seed is common if it stands between many different pairs of words that no item
    has there, or in many items.  Copies of an item bring their own neighbours along,
    so they never make a seed common, however many or differently edited they are.
 3. Places and items are joined by the seeds that are not common.  Of the seeds of an
    item that documents hold at all, the rarer half always takes part.
-4. The words around each place are compared with the item's.  A passage scores at
+4. The words around each place are compared with the item's.  Of the documents' texts,
+   only those that a bitmap says may have such a place are shuffled.  A passage scores at
    most the number of words that it shares with the item, which settles most; Smith-
    Waterman alignment scores the rest.  It also finds copies with replaced, added or
    missing words.
@@ -28,7 +29,8 @@ from wintally.session import limit_python_batches
 
 SEED_WORDS = 4
 COMMON = 50  # pairs of neighbours and items; a seed with more is common
-BITMAP_BITS = (16, 28)  # powers of two: least and most bits of the bitmap
+BITMAP_BITS = (16, 28)  # powers of two: least and most bits of the bitmap of all runs
+FILTER_BITS = (16, 25)  # the same of the bitmaps that only spare rows
 ALIGN_CELLS = 2_000_000
 PASSAGE_WORDS = 2_000_000  # words of passages that are compared with their items at a time
 
@@ -70,13 +72,23 @@ def _lists(values: np.ndarray, edges: np.ndarray) -> pa.Array:
 
 
 def seed_bitmap(items: DataFrame) -> np.ndarray:
-    """Bits of the seeds and longer runs of all items.  Tasks set them; only the
-    bitmap, of at most 32 MB, reaches the driver."""
-    runs = items.select(F.explode(F.concat("seeds", "longer")).alias("run"))
-    least, most = BITMAP_BITS
-    bits = min(max(int(runs.count() * 16).bit_length(), least), most)
-    place = F.shiftrightunsigned("run", 64 - bits)
-    cells = runs.select(F.shiftright(place, 3).cast("int").alias("cell"), F.expr(f"shiftleft(1, cast(shiftrightunsigned(run, {64 - bits}) & 7 as int))").alias("bit"))
+    """Bits of the seeds and longer runs of all items."""
+    return hash_bitmap(items.select(F.explode(F.concat("seeds", "longer")).alias("hash")), BITMAP_BITS)
+
+
+def second_bitmap(items: DataFrame) -> np.ndarray:
+    """Bits of the seeds alone, by the lower half of their hashes.  Of the runs that
+    :func:`seed_bitmap` takes for seeds by mistake, it lets few through."""
+    return hash_bitmap(items.select(F.explode("seeds").alias("seed")).select(F.shiftleft("seed", 32).alias("hash")), FILTER_BITS)
+
+
+def hash_bitmap(hashes: DataFrame, limits: tuple[int, int]) -> np.ndarray:
+    """A bitmap with the bits that the highest bits of each ``hash`` point to.  Tasks set
+    them; only the bitmap, of at most 32 MB, reaches the driver."""
+    least, most = limits
+    bits = min(max(int(hashes.count() * 16).bit_length(), least), most)
+    place = F.shiftrightunsigned("hash", 64 - bits)
+    cells = hashes.select(F.shiftright(place, 3).cast("int").alias("cell"), F.expr(f"shiftleft(1, cast(shiftrightunsigned(hash, {64 - bits}) & 7 as int))").alias("bit"))
     cells = cells.groupBy("cell").agg(F.bit_or("bit").cast("short").alias("bits")).toArrow()
     bitmap = np.zeros(2 ** (bits - 3), np.uint8)
     bitmap[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
@@ -88,9 +100,10 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def seed_places(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """Words of documents at which a seed may start.  ``around`` stands for the words
-    before and after it, and is null where an item has one of them there as well."""
+def seed_places(docs: DataFrame, bitmap: np.ndarray, second: np.ndarray) -> DataFrame:
+    """Words of documents at which a seed may start, by both bitmaps.  ``around`` stands
+    for the words before and after it, and is null where an item has one of them there
+    as well."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,6 +111,7 @@ def seed_places(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
                 found = words(text)
                 at, seed = _runs(found, SEED_WORDS, text.rows)
                 hit = np.flatnonzero(_marked(bitmap, seed))
+                hit = hit[_marked(second, seed[hit] << np.uint64(32))]
                 at, seed = at[hit], seed[hit]
                 start, longer = _runs(found, SEED_WORDS + 1, text.rows)
                 known = np.zeros(len(found.row) + 1, bool)  # a longer run of an item starts here
@@ -130,6 +144,16 @@ def joining_seeds(items: DataFrame, places: DataFrame) -> DataFrame:
     return seeds.join(middle, "item").where(F.col("cost") <= F.greatest(F.lit(COMMON), "middle")).drop("cost", "middle")
 
 
+def documents_with(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """The documents whose ``copy`` the bitmap has, and the few others that share its bits."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_marked(bitmap, batch.column("copy").to_numpy().view(np.uint64))))
+
+    return docs.select("id", "copy", "text").mapInArrow(scan, "id long, copy long, text string")
+
+
 def passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The word hashes of each span (item, first_word, low, high) of the documents."""
 
@@ -255,7 +279,7 @@ def find_contamination(
     names = items.select("item_id", F.xxhash64("text").alias("item")).distinct()
     texts = items.select(F.xxhash64("text").alias("item"), "text").dropDuplicates(["item"])
     known = staging.keep(item_words(texts).where(F.size("seeds") > 0), "items")
-    places = staging.keep(seed_places(docs, seed_bitmap(known)), "places")
+    places = staging.keep(seed_places(docs, seed_bitmap(known), second_bitmap(known)), "places")
 
     # An alignment that reaches the threshold misses or adds at most this many words.
     slack = F.ceil((1 - threshold) * F.col("size")).cast("long")
@@ -265,7 +289,9 @@ def find_contamination(
         F.min("start").alias("first_word"), F.max("start").alias("last")
     )
     spans = spans.withColumns({"low": F.col("first_word") - slack, "high": F.col("last") + F.col("size") + slack})
-    pairs = passages(docs, spans).join(known.select("item", "words"), "item")
+    spans = staging.keep(spans, "spans")
+    holders = documents_with(docs, hash_bitmap(spans.select(F.col("copy").alias("hash")), FILTER_BITS))
+    pairs = passages(holders, spans).join(known.select("item", "words"), "item")
     result = scored(pairs, threshold).join(names, "item")
     best = result.groupBy("id", "item_id").agg(F.max(F.struct("score", (-F.col("first_word")).alias("w"))).alias("best"))
     return best.select(F.col("id").alias(id_column), "item_id", "best.score", (-F.col("best.w")).alias("first_word"))
